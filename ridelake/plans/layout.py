@@ -37,16 +37,20 @@ def _with_date(table: DataFrame, col: str) -> DataFrame:
     return table.withColumn(col, F.col(col).cast("date"))
 
 
-def build_day_partitioned(spark: SparkSession, yellow: DataFrame, dest: str) -> DataFrame:
+def build_day_partitioned(spark: SparkSession, yellow: DataFrame, dest: str,
+                          read_back: bool = True) -> DataFrame | None:
     """Yellow trips partitioned by the calendar date of pickup."""
-    out = tables.write_day_partitioned(yellow, dest, "tpep_pickup_datetime", "pickup_date")
-    return _with_date(out, "pickup_date")
+    out = tables.write_day_partitioned(yellow, dest, "tpep_pickup_datetime", "pickup_date",
+                                       read_back=read_back)
+    return _with_date(out, "pickup_date") if read_back else None
 
 
-def build_dropoff_clustered(spark: SparkSession, yellow: DataFrame, dest: str) -> DataFrame:
+def build_dropoff_clustered(spark: SparkSession, yellow: DataFrame, dest: str,
+                            read_back: bool = True) -> DataFrame | None:
     """Yellow trips partitioned by dropoff date, each file sorted by vendor (NULL first)."""
-    out = tables.write_clustered(yellow, dest, "tpep_dropoff_datetime", "dropoff_date", ["VendorID"])
-    return _with_date(out, "dropoff_date")
+    out = tables.write_clustered(yellow, dest, "tpep_dropoff_datetime", "dropoff_date", ["VendorID"],
+                                 read_back=read_back)
+    return _with_date(out, "dropoff_date") if read_back else None
 
 
 def yellow_day_partitioned_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def partition_pruned_distinct_vendors(spark: SparkSession, source_dir: str,
                                       lo: str = "2019-06-01", hi: str = "2019-06-30") -> DataFrame:
     """Distinct vendors with pickups in ``[lo, hi]``, reading only partitions in range."""
     dest = f"{new_run_dir(spark, 'partition_pruned_distinct_vendors')}/yellow_by_pickup_date"
-    build_day_partitioned(spark, SourceTables(spark, source_dir).yellow, dest)
+    build_day_partitioned(spark, SourceTables(spark, source_dir).yellow, dest, read_back=False)
     rows = tables.read_date_range(spark, dest, "pickup_date", "tpep_pickup_datetime", lo, hi)
     return rows.select("VendorID").distinct()
 
@@ -86,7 +90,7 @@ def clustered_vendor_count(spark: SparkSession, source_dir: str, vendor: int = 1
     vendor filter skips row groups whose vendor range excludes it."""
     dest = f"{new_run_dir(spark, 'clustered_vendor_count')}/yellow_by_pickup_date_vendor"
     tables.write_clustered(SourceTables(spark, source_dir).yellow, dest,
-                           "tpep_pickup_datetime", "pickup_date", ["VendorID"])
+                           "tpep_pickup_datetime", "pickup_date", ["VendorID"], read_back=False)
     rows = tables.read_date_range(spark, dest, "pickup_date", "tpep_pickup_datetime", lo, hi)
     return rows.where(F.col("VendorID") == vendor).agg(F.count(F.lit(1)).alias("trips"))
 
@@ -95,7 +99,7 @@ def dropoff_month_vendor_scan(spark: SparkSession, source_dir: str, lo: str = "2
                               hi: str = "2019-01-31") -> DataFrame:
     """Dropoff time and vendor of trips dropped off in ``[lo, hi]``: two columns, pruned partitions."""
     dest = f"{new_run_dir(spark, 'dropoff_month_vendor_scan')}/yellow_by_dropoff_date"
-    build_dropoff_clustered(spark, SourceTables(spark, source_dir).yellow, dest)
+    build_dropoff_clustered(spark, SourceTables(spark, source_dir).yellow, dest, read_back=False)
     rows = tables.read_date_range(spark, dest, "dropoff_date", "tpep_dropoff_datetime", lo, hi)
     return rows.select("tpep_dropoff_datetime", "VendorID")
 
@@ -283,8 +287,8 @@ def to_backfill_rows(raw: DataFrame, service: str) -> DataFrame:
             expr = F.col(f.name)
         cols.append(expr.cast(f.dataType).alias(f.name))
     file_month = F.regexp_extract("filename", rf"^{service}_tripdata_(\d{{4}}-\d{{2}})\.", 1)
-    return (raw.select(*cols, F.lit(service).alias("service"),
-                       F.to_date(F.concat(file_month, F.lit("-01"))).alias("month"))
+    month = F.when(file_month != "", F.to_date(F.concat(file_month, F.lit("-01"))))
+    return (raw.select(*cols, F.lit(service).alias("service"), month.alias("month"))
                .where(F.col("month").isNotNull()))
 
 

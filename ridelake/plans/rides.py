@@ -81,6 +81,11 @@ def ride_passengers_table(spark: SparkSession, source_dir: str, load_id: str = "
 # Merge into the current state
 # ---------------------------------------------------------------------------
 
+def list_length(c: str) -> Column:
+    """Number of elements of a list column, 0 when the list is NULL."""
+    return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.size(c))
+
+
 def version_order(df: DataFrame) -> list[Column]:
     """Ordering fields of the winner rule; the smallest struct wins."""
     return [
@@ -88,7 +93,7 @@ def version_order(df: DataFrame) -> list[Column]:
         (-F.col("batch_id")).alias("_o2"),
         F.col("payment_status").isNull().alias("_o3"),
         F.col("payment_status").alias("_o4"),
-        F.coalesce(F.size("passengers"), F.lit(0)).alias("_o5"),
+        list_length("passengers").alias("_o5"),
     ]
 
 
@@ -142,7 +147,7 @@ def current_state_view(current: DataFrame) -> DataFrame:
     """The merged table as reported: key fields, parsed pickup and list length."""
     return current.select(KEY, "vendor_name", to_ts("time.pickup").alias("pickup"), "payment_status",
                           "updated_at", "batch_id",
-                          F.coalesce(F.size("passengers"), F.lit(0)).cast("bigint").alias("n_passengers"))
+                          list_length("passengers").cast("bigint").alias("n_passengers"))
 
 
 def ride_merge_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,3 +54,10 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
         if status.isFile() and not name.startswith(("_", ".")):
             out.append((status.getPath().toString(), int(status.getLen())))
     return out
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """(path, name) of the sub-folders directly inside ``folder``."""
+    fs, hpath = _fs_and_path(spark, folder)
+    return [(st.getPath().toString(), st.getPath().getName())
+            for st in fs.listStatus(hpath) if st.isDirectory()]

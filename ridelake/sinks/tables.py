@@ -88,7 +88,7 @@ def _rewrite_from_staging(df: DataFrame, path: str, staging: str,
     df.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(df.schema).parquet(staging)
     if partition_by:
-        staged = staged.repartition(*partition_by)
+        staged = staged.hint("rebalance", *partition_by)
     if sort_within:
         staged = staged.sortWithinPartitions(*partition_by, *sort_within)
     writer = staged.write.mode("overwrite")
@@ -124,7 +124,7 @@ def rename_columns(spark: SparkSession, path: str, mapping: dict[str, str], stag
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       value: Column | None = None, sort_by: Sequence[Column] = (),
-                      mode: str = "overwrite") -> DataFrame:
+                      mode: str = "overwrite", read_back: bool = True) -> DataFrame | None:
     """Write ``df`` partitioned on ``partition_col`` (derived from ``value`` if given).
 
     The rows are rebalanced on the partition value first: adaptive
@@ -143,19 +143,21 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(partition_col)
         .parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path) if read_back else None
 
 
-def write_day_partitioned(df: DataFrame, path: str, ts_col: str, partition_col: str) -> DataFrame:
+def write_day_partitioned(df: DataFrame, path: str, ts_col: str, partition_col: str,
+                          read_back: bool = True) -> DataFrame | None:
     """Partition on the calendar date of a timestamp column."""
-    return write_partitioned(df, path, partition_col, to_day(ts_col))
+    return write_partitioned(df, path, partition_col, to_day(ts_col), read_back=read_back)
 
 
 def write_clustered(df: DataFrame, path: str, ts_col: str, partition_col: str,
-                    cluster_by: Sequence[str]) -> DataFrame:
+                    cluster_by: Sequence[str], read_back: bool = True) -> DataFrame | None:
     """Partition on the date of ``ts_col`` and sort each file by ``cluster_by``, NULL first."""
     return write_partitioned(df, path, partition_col, to_day(ts_col),
-                             sort_by=[F.col(c).asc_nulls_first() for c in cluster_by])
+                             sort_by=[F.col(c).asc_nulls_first() for c in cluster_by],
+                             read_back=read_back)
 
 
 def range_bucket(value: Column, start: int, end: int, step: int) -> Column:
@@ -193,17 +195,36 @@ def recluster(spark: SparkSession, path: str, partition_col: str, cluster_by: Se
                                  dynamic=True, sort_within=sort)
 
 
+def partition_folders(spark: SparkSession, path: str, partition_col: str,
+                      keep=lambda value: True) -> list[str]:
+    """Folders of the partitions of a table whose value (as text) passes ``keep``.
+
+    One listing of the table folder; the NULL partition is never kept.
+    """
+    prefix = f"{partition_col}="
+    out = []
+    for folder, name in fs.list_dirs(spark, path):
+        if name.startswith(prefix):
+            value = name[len(prefix):]
+            if value != "__HIVE_DEFAULT_PARTITION__" and keep(value):
+                out.append(folder)
+    return out
+
+
 def read_date_range(spark: SparkSession, path: str, partition_col: str, ts_col: str,
                     lo: str, hi: str) -> DataFrame:
     """Rows whose date of ``ts_col`` lies in ``[lo, hi]``, reading only those partitions.
 
-    The filter on the partition column prunes folders before any file is
-    opened; the same range on the timestamp is pushed into the Parquet
-    reader.
+    Only the partition folders whose date lies in the range are listed and
+    opened, so a short range over years of daily partitions touches a few
+    folders. The filter on the partition column stays in the plan, and the
+    same range on the timestamp is pushed into the Parquet reader.
     """
     lo_d, hi_d = F.lit(lo).cast("date"), F.lit(hi).cast("date")
-    table = spark.read.parquet(path)
-    return table.where(F.col(partition_col).between(lo_d, hi_d)
+    folders = partition_folders(spark, path, partition_col, lambda v: lo <= v[:10] <= hi)
+    reader = spark.read.option("basePath", path)
+    table = reader.parquet(*folders) if folders else spark.read.parquet(path)
+    return table.where(F.col(partition_col).cast("date").between(lo_d, hi_d)
                        & to_day(ts_col).between(lo_d, hi_d))
 
 
