@@ -16,14 +16,31 @@ from pyspark.sql import functions as F
 #: Largest dimension (in rows) that the joins broadcast.
 BROADCAST_MAX_ROWS = 200_000
 
+#: Plan size estimates (bytes, from stored file sizes) below this are small
+#: enough to broadcast without counting: even at twenty times the stored
+#: size the table stays far under a broadcast's memory budget.
+BROADCAST_ESTIMATE_BYTES = 2 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (file sizes for scans), if it has one."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast when its size is proven small.
 
-    The count is checked first, so a dimension that grows past the bound
-    is joined by Spark's shuffle strategies instead of being shipped to
-    every executor.
+    A plan whose estimate (from the stored file sizes) is tiny is
+    broadcast directly; otherwise the rows are counted, up to
+    ``max_rows + 1``. A dimension that grows past the bound is joined by
+    Spark's shuffle strategies instead of being shipped to every executor.
     """
+    est = estimated_bytes(df)
+    if est is not None and est <= BROADCAST_ESTIMATE_BYTES:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

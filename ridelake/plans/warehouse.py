@@ -164,7 +164,8 @@ def revenue_mart(fact: DataFrame) -> DataFrame:
                 .agg(*[F.sum(src).cast(MONEY).alias(name) for name, src in sums.items()],
                      F.count("tripid").alias("total_monthly_trips"),
                      F.avg("passenger_count").cast("double").alias("avg_monthly_passenger_count"),
-                     F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance")))
+                     (F.sum("trip_distance").cast("double") / F.count("trip_distance"))
+                     .alias("avg_monthly_trip_distance")))
 
 
 def cap_for_test_run(staged: DataFrame, rows: int = 100) -> DataFrame:
