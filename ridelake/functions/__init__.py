@@ -31,10 +31,6 @@ PAYMENT_TYPE_OTHER = "EMPTY"
 TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -60,6 +56,16 @@ def to_ts(c: Column | str, source_type: T.DataType | None = None) -> Column:
     return c.try_cast("timestamp_ntz")
 
 
+def parse_timestamps(df: DataFrame, columns) -> DataFrame:
+    """Parse the named time columns that the DataFrame actually has (others are skipped).
+
+    Lets one loader handle files whose pickup and dropoff columns carry a
+    ``tpep_`` or ``lpep_`` prefix, whichever is present.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.withColumns({c: to_ts(c, types[c]) for c in columns if c in types})
+
+
 def whole_number(c: Column | str, source_type: T.DataType | None = None) -> Column:
     """A code as BIGINT: NULL when the value is NULL or not a whole number.
 
@@ -94,8 +100,16 @@ def payment_label(code: Column | str) -> Column:
 
 
 def time_text(ts: Column | str) -> Column:
-    """A timestamp as ``YYYY-MM-DD HH:MM:SS`` text."""
-    return F.date_format(_col(ts), TIME_TEXT)
+    """A zone-less timestamp as ``YYYY-MM-DD HH:MM:SS`` text.
+
+    Built from the date and time parts, so the session time zone plays no
+    part (formatting would first convert to the session zone, which moves
+    wall-clock times inside a daylight-saving gap).
+    """
+    t = _col(ts)
+    return F.when(t.isNotNull(), F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
+        F.hour(t), F.minute(t), F.second(t)))
 
 
 def surrogate_key(*parts: Column | str, sep: str = "-") -> Column:
@@ -133,18 +147,38 @@ def assemble_ts(date_text: Column | str, time_text_col: Column | str) -> Column:
 
 
 def epoch_ts(seconds: Column | str) -> Column:
-    """UTC wall-clock timestamp of whole Unix seconds."""
-    return F.timestamp_add("SECOND", _col(seconds), _epoch())
+    """UTC wall-clock timestamp of whole Unix seconds (no session time zone involved)."""
+    n = _col(seconds).cast("bigint")
+    days = F.floor(n / 86400)
+    rest = n - days * 86400
+    day = F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                F.floor(rest / 3600).cast("int"), F.floor((rest % 3600) / 60).cast("int"),
+                                (rest % 60).cast("decimal(16,6)"))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-less timestamp read as UTC.
+
+    Computed from the date and time parts, so it is the same in every
+    session time zone and strictly increasing with the timestamp.
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("bigint")
+    micros_of_day = (F.hour(t).cast("bigint") * 3600 + F.minute(t).cast("bigint") * 60) * 1_000_000 \
+        + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + micros_of_day
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds from 1970-01-01 00:00:00 to a timestamp read as UTC."""
-    return F.timestamp_diff("SECOND", _epoch(), _col(ts))
+    """Whole seconds from 1970-01-01 00:00:00 to a zone-less timestamp read as UTC."""
+    return F.floor(epoch_micros(ts) / 1_000_000).cast("bigint")
 
 
-def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp (an ordering key)."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (zone-less timestamps), truncated toward zero."""
+    diff = epoch_micros(end) - epoch_micros(start)
+    return (F.signum(diff) * F.floor(F.abs(diff) / 1_000_000)).cast("bigint")
 
 
 _CAMEL_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
@@ -168,8 +202,9 @@ def register_sql_functions(spark: SparkSession) -> list[str]:
             f"RETURNS STRING RETURN CASE code {cases} ELSE '{PAYMENT_TYPE_OTHER}' END"),
         "trip_key": (
             "CREATE OR REPLACE TEMPORARY FUNCTION trip_key(vendor BIGINT, pickup TIMESTAMP_NTZ) "
-            f"RETURNS STRING RETURN md5(concat(CAST(vendor AS STRING), '-', "
-            f"date_format(pickup, '{TIME_TEXT}')))"),
+            "RETURNS STRING RETURN md5(concat(CAST(vendor AS STRING), '-', "
+            "format_string('%04d-%02d-%02d %02d:%02d:%02d', year(pickup), month(pickup), "
+            "day(pickup), hour(pickup), minute(pickup), second(pickup))))"),
         "whole_number": (
             "CREATE OR REPLACE TEMPORARY FUNCTION whole_number(x DOUBLE) RETURNS BIGINT "
             "RETURN CASE WHEN x % 1 = 0 THEN try_cast(x AS BIGINT) END"),

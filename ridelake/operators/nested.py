@@ -59,6 +59,12 @@ def flatten(df: DataFrame, sep: str = SEP, keep: Sequence[str] = (), drop: Seque
     return df.select(*cols)
 
 
+def extract_paths(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Pick nested paths into flat columns: ``{"start_lon": "coordinates.start.lon"}``."""
+    return df.select(*[F.col(".".join(_quote(p) for p in path.split("."))).alias(name)
+                       for name, path in mapping.items()])
+
+
 def child_id(parent_id: Column, path: str, index: Column) -> Column:
     """Stable id of a list element: hash of its parent id, list path and position."""
     return F.md5(F.concat_ws("/", parent_id, F.lit(path), index.cast("string")))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions import seconds_between
 from ridelake.operators.relational import flag_matches
 
 
@@ -74,7 +75,7 @@ def freshness(df: DataFrame, ts_col: str, now: str, max_age_seconds: int,
     now_ts = F.lit(now).cast("timestamp_ntz")
     aggs = [F.max(ts_col).alias("newest")]
     out = df.agg(*aggs) if label is None else df.groupBy(label).agg(*aggs)
-    age = F.timestamp_diff("SECOND", F.col("newest"), now_ts)
+    age = seconds_between(F.col("newest"), now_ts)
     return (out.withColumn("age_seconds", age)
                .withColumn("status", F.when(F.col("age_seconds") > max_age_seconds, "error")
                                       .otherwise("pass")))

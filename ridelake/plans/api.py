@@ -57,7 +57,11 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def api_pages_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records served by the paginated API, with a few fields as text and numbers."""
-    recs = page_records(SourceTables(spark, source_dir).api_pages)
+    return record_fields(page_records(SourceTables(spark, source_dir).api_pages))
+
+
+def record_fields(recs: DataFrame) -> DataFrame:
+    """``page``, ``record_index`` and a few fields of variant records as text and numbers."""
     return recs.select("page", "record_index",
                        json_field("record", "vendor_name", "string").alias("vendor_name"),
                        json_field("record", "Trip_Pickup_DateTime", "string").alias("Trip_Pickup_DateTime"),

@@ -213,20 +213,19 @@ def trip_export_files(spark: SparkSession, source_dir: str,
     return out
 
 
-def source_file_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and stored bytes per monthly source file of the three raw trip tables.
+def source_file_stats(files_by_service: dict[str, DataFrame]) -> DataFrame:
+    """Rows and stored bytes per source file of file-backed raw trip tables.
 
-    Each raw table is landed with one partition folder per source file;
-    the sizes are those of the Parquet files the storage reports for it.
+    Each DataFrame must be a scan of the landed files that carries the
+    ``filename`` of every row; the sizes are those the storage reports for
+    the files behind each file name (the scan's ``_metadata``), so nothing
+    is copied and only the file name column is read.
     """
-    src = SourceTables(spark, source_dir)
-    run = new_run_dir(spark, "source_file_stats")
-    parts = []
-    for name, table in (("yellow", src.yellow), ("green", src.green), ("fhv", src.fhv)):
-        landed = tables.write_partitioned(table, f"{run}/{name}", "filename")
-        parts.append(tables.file_stats(landed.withColumn("filename", F.col("filename").cast("string")),
-                                       "filename"))
-    stats = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    parts = [tables.file_stats(df.withColumn("filename", F.col("filename").cast("string")), "filename")
+             for df in files_by_service.values()]
+    stats = parts[0]
+    for p in parts[1:]:
+        stats = stats.unionByName(p)
     return stats.select("filename", F.substring_index("filename", "_tripdata_", 1).alias("service"),
                         F.col("rows").cast("bigint"), F.col("bytes").cast("bigint"))
 

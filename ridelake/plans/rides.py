@@ -120,27 +120,45 @@ def latest_versions(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
+#: Hash buckets of the current-state table; a merge rewrites only the buckets it touches.
+MERGE_BUCKETS = 64
+
+
+def key_bucket(key: str = KEY, buckets: int = MERGE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, staging: str,
-                key: str = KEY) -> DataFrame:
+                key: str = KEY, buckets: int = MERGE_BUCKETS) -> DataFrame:
     """Merge a batch of versions into the current-state table at ``target``.
 
-    The current rows and the batch are stacked and reduced to the winner
-    per key; the result goes to a staging folder, then replaces the
-    table. The passenger child table of the winners is rewritten with it,
-    so a ride's children always belong to its current version.
+    The table is partitioned into hash buckets of the key. Only the
+    buckets the batch touches are read (partition pruning), merged with
+    the batch down to the winner per key, staged, and swapped in with a
+    dynamic partition overwrite. A small batch against a large table
+    costs the batch plus its buckets, not the whole table. The winner's
+    passenger list is stored with it, so the child rows
+    (:func:`current_children`) always belong to the current version.
     """
-    if fs.table_exists(spark, f"{target}/rides"):
-        current = spark.read.schema(batch.schema).parquet(f"{target}/rides")
-        batch = current.unionByName(batch)
+    rides_path = f"{target}/rides"
+    batch = batch.select(*[c for c in batch.columns if c != "_bucket"]).withColumn(
+        "_bucket", key_bucket(key, buckets))
+    touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
+    if fs.table_exists(spark, rides_path):
+        current = spark.read.parquet(rides_path).where(F.col("_bucket").isin(touched))
+        batch = current.select(*batch.columns).unionByName(batch)
     merged = latest_versions(batch, key)
     merged.write.mode("overwrite").parquet(staging)
     winners = spark.read.schema(merged.schema).parquet(staging)
-    winners.write.mode("overwrite").parquet(f"{target}/rides")
-    current = spark.read.schema(merged.schema).parquet(f"{target}/rides")
-    children = unnest(current.withColumn("_id", F.col(key)), "passengers")
-    children.write.mode("overwrite").parquet(f"{target}/rides__passengers")
+    (winners.hint("rebalance", "_bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(rides_path))
     fs.remove_own(spark, staging)
-    return current
+    return spark.read.parquet(rides_path)
+
+
+def current_children(current: DataFrame, key: str = KEY) -> DataFrame:
+    """Passenger child rows of the current versions, linked by the ride key."""
+    return unnest(current.withColumn("_id", F.col(key)), "passengers")
 
 
 def current_state_view(current: DataFrame) -> DataFrame:
@@ -163,8 +181,9 @@ def ride_merge_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def batch_load_time(batch_id: Column) -> Column:
-    """Delivery time of a daily batch: batch 1 is the first day of June 2009."""
-    return F.timestamp_add("DAY", batch_id - 1, F.lit("2009-06-01 00:00:00").cast("timestamp_ntz"))
+    """Delivery time of a daily batch: midnight of its day, batch 1 being 2009-06-01."""
+    day = F.date_add(F.lit("2009-06-01").cast("date"), (batch_id - 1).cast("int"))
+    return day.cast("timestamp_ntz")
 
 
 def append_history(spark: SparkSession, history: str, batch: DataFrame,

@@ -434,3 +434,25 @@ def staged_payment_type_rejects(spark: SparkSession, source_dir: str) -> DataFra
     staged = _both_stagings(_warehouse(spark, source_dir, "staged_payment_type_rejects"))
     return (quality.accepted_values_failures(staged, "payment_type", ACCEPTED_PAYMENT_TYPES)
             .groupBy("service_type", "payment_type").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that the mart's money totals per service equal the fact's totals.
+
+    One row per service and money column: both totals and whether they
+    agree (NULL totals count as zero). A mismatch means the mart lost or
+    double-counted trips.
+    """
+    wh = _warehouse(spark, source_dir, "revenue_reconciliation")
+    fact, mart = wh.fact(), wh.mart()
+    names = {m: f"revenue_monthly_{'fare' if m == 'fare_amount' else m}" for m in MONEY_COLUMNS}
+    fact_totals = fact.groupBy("service_type").agg(
+        *[F.coalesce(F.sum(m), F.lit(0)).cast(MONEY).alias(m) for m in MONEY_COLUMNS])
+    mart_totals = mart.groupBy("service_type").agg(
+        *[F.coalesce(F.sum(col), F.lit(0)).cast(MONEY).alias(m) for m, col in names.items()])
+    stack = ", ".join(f"'{m}', `{m}`" for m in MONEY_COLUMNS)
+    long_fact = fact_totals.selectExpr("service_type", f"stack({len(MONEY_COLUMNS)}, {stack}) AS (column_name, fact_total)")
+    long_mart = mart_totals.selectExpr("service_type", f"stack({len(MONEY_COLUMNS)}, {stack}) AS (column_name, mart_total)")
+    return (long_fact.join(long_mart, ["service_type", "column_name"], "full")
+            .select("service_type", "column_name", "fact_total", "mart_total",
+                    F.col("fact_total").eqNullSafe(F.col("mart_total")).alias("matches")))

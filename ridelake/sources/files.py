@@ -43,6 +43,11 @@ def external_table(spark: SparkSession, name: str, globs: Sequence[str], fmt: st
     return spark.table(name)
 
 
+def read_source(spark: SparkSession, table: str, database: str | None = None) -> DataFrame:
+    """Scan a catalog table, qualified by ``database`` when given."""
+    return spark.table(f"{database}.{table}" if database else table)
+
+
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:
     """Read a small lookup CSV as text, then cast the named columns.
 
@@ -69,5 +74,5 @@ def month_manifest(spark: SparkSession, services: Sequence[str], start: str, end
     return (spark.range(1)
             .select(F.explode(svc).alias("service"))
             .select("service", F.explode(months).alias("month"))
-            .withColumn("file_stem", F.format_string("%s_tripdata_%s", F.col("service"),
-                                                     F.date_format("month", "yyyy-MM"))))
+            .withColumn("file_stem", F.format_string("%s_tripdata_%04d-%02d", F.col("service"),
+                                                     F.year("month"), F.month("month"))))

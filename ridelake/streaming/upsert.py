@@ -29,4 +29,4 @@ def upsert_stream(spark: SparkSession, landing: str, schema: T.StructType, targe
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(f"{target}/rides")
+    return spark.read.parquet(f"{target}/rides")

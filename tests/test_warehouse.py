@@ -25,6 +25,7 @@ MODELS = {
     "staged_payment_type_rejects": wh.staged_payment_type_rejects,
     "warehouse_test_run": wh.warehouse_test_run,
     "warehouse_data_tests": wh.warehouse_data_tests,
+    "revenue_reconciliation": wh.revenue_reconciliation,
 }
 
 
