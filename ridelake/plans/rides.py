@@ -121,7 +121,7 @@ def latest_versions(df: DataFrame, key: str = KEY) -> DataFrame:
 
 
 #: Hash buckets of the current-state table; a merge rewrites only the buckets it touches.
-MERGE_BUCKETS = 64
+MERGE_BUCKETS = 16
 
 
 def key_bucket(key: str = KEY, buckets: int = MERGE_BUCKETS) -> Column:
