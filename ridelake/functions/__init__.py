@@ -35,6 +35,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime or text.
+
+    A Python datetime given to ``lit`` becomes a zoned timestamp and would
+    be shifted by the session time zone; going through text keeps the
+    wall-clock value.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def to_day(ts: Column | str) -> Column:
     """Calendar date of a timestamp."""
     return F.to_date(_col(ts))

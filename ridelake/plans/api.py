@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.functions import ntz_literal
 from ridelake.operators.nested import (json_array_records, json_field, json_number,
                                        normalize_json_records, split_mixed_types)
 from ridelake.operators.relational import dedupe
@@ -182,10 +183,10 @@ def load_incremental(df: DataFrame, dest: str, state: str, cursor: str, initial:
     spark = df.sparkSession
     last = stored_cursor(spark, state, initial)
     source_cols = [c for c in df.columns if not c.startswith("_")]
-    batch = df.where(F.col(cursor) >= F.lit(last))
+    batch = df.where(F.col(cursor) >= ntz_literal(last))
     batch = dedupe(batch, source_cols, [F.col("_id").asc()])
     if fs.table_exists(spark, dest):
-        boundary = committed(spark, dest, state, "_run", "run").where(F.col(cursor) == F.lit(last))
+        boundary = committed(spark, dest, state, "_run", "run").where(F.col(cursor) == ntz_literal(last))
         boundary = boundary.select(*[F.col(c).alias(f"_b_{c}") for c in source_cols])
         cond = reduce(lambda a, b: a & b,
                       [batch[c].eqNullSafe(boundary[f"_b_{c}"]) for c in source_cols])

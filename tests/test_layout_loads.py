@@ -131,3 +131,16 @@ def test_keyed_insert_refuses_conflicts(spark, tmp_path):
     with pytest.raises(KeyConflict):
         insert_keyed(spark, spark.createDataFrame([("d", 2), ("d", 3)], ok.schema), path, "record_hash")
     assert sorted(r[0] for r in spark.read.parquet(path).collect()) == ["a", "b"]
+
+
+def test_cursor_load_is_independent_of_session_time_zone(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        state = {r["run"]: r for r in api.api_load_state(spark, sf001).collect()}
+        earliest = api.earliest_loaded_dropoff(spark, sf001).collect()[0][0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert state[2]["rows_loaded"] == 0
+    import datetime as dt
+    assert earliest >= dt.datetime(2009, 6, 15)

@@ -26,6 +26,7 @@ MODELS = {
     "warehouse_test_run": wh.warehouse_test_run,
     "warehouse_data_tests": wh.warehouse_data_tests,
     "revenue_reconciliation": wh.revenue_reconciliation,
+    "warehouse_build": wh.warehouse_build,
 }
 
 
