@@ -183,18 +183,33 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
 
 
 def multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One row: rows in ``b`` and whether ``a`` and ``b`` hold the same multiset of rows.
+    """One row: rows in ``b`` and whether ``a`` and ``b`` hold the same multiset of rows."""
+    return multiset_compare(a, {"b": b}).select("rows", "same")
 
-    Both sides are tagged, stacked and grouped by every column (one
-    shuffle with partial aggregation); a group whose counts differ is a
-    difference.
+
+def multiset_compare(reference: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+    """Per named DataFrame: its row count and whether it equals ``reference`` as a multiset.
+
+    All DataFrames are tagged, stacked and grouped by every column once
+    (one shuffle, combined partially); a group whose counts differ from the
+    reference's is a difference. Returns ``(name, rows, same)``.
     """
-    cols = a.columns
-    tagged = (a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-               .unionByName(b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
-    groups = tagged.groupBy(*cols).agg(F.sum("_a").alias("_na"), F.sum("_b").alias("_nb"))
-    return groups.agg(F.coalesce(F.sum("_nb"), F.lit(0)).cast("bigint").alias("rows"),
-                      (F.count_if(F.col("_na") != F.col("_nb")) == 0).alias("same"))
+    cols = reference.columns
+    tags = ["_ref", *[f"_o{i}" for i in range(len(others))]]
+
+    def tagged(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(*cols, *[F.lit(1 if t == tag else 0).alias(t) for t in tags])
+
+    stacked = tagged(reference, "_ref")
+    for i, df in enumerate(others.values()):
+        stacked = stacked.unionByName(tagged(df.select(*cols), f"_o{i}"))
+    groups = stacked.groupBy(*cols).agg(*[F.sum(t).alias(t) for t in tags])
+    summary = groups.agg(*[F.coalesce(F.sum(f"_o{i}"), F.lit(0)).cast("bigint").alias(f"_rows{i}")
+                           for i in range(len(others))],
+                         *[(F.count_if(F.col(f"_o{i}") != F.col("_ref")) == 0).alias(f"_same{i}")
+                           for i in range(len(others))])
+    stack = ", ".join(f"'{name}', _rows{i}, _same{i}" for i, name in enumerate(others))
+    return summary.selectExpr(f"stack({len(others)}, {stack}) AS (name, rows, same)")
 
 
 def trip_export_files(spark: SparkSession, source_dir: str,
@@ -202,15 +217,11 @@ def trip_export_files(spark: SparkSession, source_dir: str,
     """Export yellow trips in three formats and check each reads back to the same rows."""
     yellow = SourceTables(spark, source_dir).yellow
     folder = new_run_dir(spark, "trip_export_files")
-    parts = []
+    back = {}
     for fmt in formats:
         path = export_files(yellow, folder, fmt)
-        back = read_export(spark, path, fmt, yellow.schema)
-        parts.append(multiset_diff(yellow, back).select(F.lit(fmt).alias("format"), "rows", "same"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        back[fmt] = read_export(spark, path, fmt, yellow.schema)
+    return multiset_compare(yellow, back).select(F.col("name").alias("format"), "rows", "same")
 
 
 def source_file_stats(files_by_service: dict[str, DataFrame]) -> DataFrame:

@@ -144,3 +144,14 @@ def test_cursor_load_is_independent_of_session_time_zone(spark, sf001):
     assert state[2]["rows_loaded"] == 0
     import datetime as dt
     assert earliest >= dt.datetime(2009, 6, 15)
+
+
+def test_multiset_compare_sees_copies_and_nulls(spark):
+    ref = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
+    same = spark.createDataFrame([(2, None), (1, "a"), (1, "a")], ref.schema)
+    lost_copy = spark.createDataFrame([(1, "a"), (2, None)], ref.schema)
+    null_changed = spark.createDataFrame([(1, "a"), (1, "a"), (2, "")], ref.schema)
+    extra = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], ref.schema)
+    out = {r["name"]: (r["rows"], r["same"]) for r in layout.multiset_compare(
+        ref, {"same": same, "lost": lost_copy, "null": null_changed, "extra": extra}).collect()}
+    assert out == {"same": (3, True), "lost": (2, False), "null": (3, False), "extra": (4, False)}
