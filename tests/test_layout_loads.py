@@ -155,3 +155,23 @@ def test_multiset_compare_sees_copies_and_nulls(spark):
     out = {r["name"]: (r["rows"], r["same"]) for r in layout.multiset_compare(
         ref, {"same": same, "lost": lost_copy, "null": null_changed, "extra": extra}).collect()}
     assert out == {"same": (3, True), "lost": (2, False), "null": (3, False), "extra": (4, False)}
+
+
+def test_append_load_recovers_from_a_stop_before_its_state_row(spark, sf001, tmp_path):
+    pages = spark.read.parquet(f"{sf001}/api_trip_pages.parquet")
+    dest, state = str(tmp_path / "trips"), str(tmp_path / "_loads")
+    first = api.normalized_records(spark, pages, "load_1")
+    assert api.load_append(first, dest, state, "load_1")
+    n = first.count()
+    # a load that wrote its data but stopped before recording its state row
+    partial = api.normalized_records(spark, pages, "load_2").limit(10)
+    (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_load_id").parquet(dest))
+    seen = {r["_load_id"]: r["count"] for r in
+            api.committed(spark, dest, state, "_load_id").groupBy("_load_id").count().collect()}
+    assert seen == {"load_1": n}
+    assert api.load_append(api.normalized_records(spark, pages, "load_2"), dest, state, "load_2")
+    assert not api.load_append(first, dest, state, "load_1")
+    seen = {r["_load_id"]: r["count"] for r in
+            api.committed(spark, dest, state, "_load_id").groupBy("_load_id").count().collect()}
+    assert seen == {"load_1": n, "load_2": n}

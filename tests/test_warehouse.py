@@ -63,6 +63,7 @@ GREEN_SCHEMA = T.StructType([
 ])
 
 
+# Trip rows built by green_row are made up for the tests.
 def green_row(vendor=2.0, pickup="2019-10-01 10:00:00", pu=74, do=75, fare=1.5, payment=1.0,
               distance=1.0, total=2.0, rate=1.0, passengers=1.0):
     return (vendor, pickup, "2019-10-01 10:20:00", "N", rate, pu, do, passengers, distance, fare,
