@@ -128,15 +128,18 @@ def key_bucket(key: str = KEY, buckets: int = MERGE_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def merge_batch(spark: SparkSession, target: str, batch: DataFrame, staging: str,
+def merge_batch(spark: SparkSession, target: str, batch: DataFrame,
                 key: str = KEY, buckets: int = MERGE_BUCKETS) -> DataFrame:
     """Merge a batch of versions into the current-state table at ``target``.
 
     The table is partitioned into hash buckets of the key. Only the
     buckets the batch touches are read (partition pruning), merged with
-    the batch down to the winner per key, staged, and swapped in with a
-    dynamic partition overwrite. A small batch against a large table
-    costs the batch plus its buckets, not the whole table. The winner's
+    the batch down to the winner per key, and swapped in with a dynamic
+    partition overwrite: Spark writes the new buckets to its own staging
+    folder and replaces them only when every task has finished, so a lost
+    task re-reads the old files, which are still in place. A small batch
+    against a large table costs the batch plus its buckets, not the whole
+    table. The winner's
     passenger list is stored with it, so the child rows
     (:func:`current_children`) always belong to the current version.
     """
@@ -147,12 +150,9 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, staging: str
     if fs.table_exists(spark, rides_path):
         current = spark.read.parquet(rides_path).where(F.col("_bucket").isin(touched))
         batch = current.select(*batch.columns).unionByName(batch)
-    merged = latest_versions(batch, key)
-    merged.write.mode("overwrite").parquet(staging)
-    winners = spark.read.schema(merged.schema).parquet(staging)
+    winners = latest_versions(batch, key)
     (winners.hint("rebalance", "_bucket").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(rides_path))
-    fs.remove_own(spark, staging)
     return spark.read.parquet(rides_path)
 
 
@@ -172,7 +172,7 @@ def ride_merge_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the change feed into the current-state table keyed by ride."""
     rides = SourceTables(spark, source_dir).ride_updates
     run = new_run_dir(spark, "ride_merge_load")
-    current = merge_batch(spark, f"{run}/current", rides, f"{run}/_staging")
+    current = merge_batch(spark, f"{run}/current", rides)
     return current_state_view(current)
 
 

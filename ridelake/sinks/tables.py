@@ -80,23 +80,15 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def _rewrite_from_staging(df: DataFrame, path: str, staging: str,
-                          partition_by: Sequence[str] = (), dynamic: bool = False,
-                          sort_within: Sequence[Column] = ()) -> DataFrame:
-    """Write ``df`` to ``staging``, then overwrite ``path`` from that copy."""
+def _rewrite_from_staging(df: DataFrame, path: str, staging: str) -> DataFrame:
+    """Write ``df`` to ``staging``, then replace the table at ``path`` with that copy.
+
+    Needed when the new rows are computed from the table itself: Spark
+    refuses to overwrite a whole table while reading it.
+    """
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    if partition_by:
-        staged = staged.hint("rebalance", *partition_by)
-    if sort_within:
-        staged = staged.sortWithinPartitions(*partition_by, *sort_within)
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
     fs.remove_own(spark, staging)
     return spark.read.parquet(path)
 
@@ -180,19 +172,21 @@ def write_ingestion_partitioned(df: DataFrame, path: str, loaded_at: str,
 
 
 def recluster(spark: SparkSession, path: str, partition_col: str, cluster_by: Sequence[str],
-              staging: str, partitions: Sequence | None = None) -> DataFrame:
+              partitions: Sequence | None = None) -> DataFrame:
     """Restore sort order inside chosen partitions after unsorted appends.
 
-    The chosen partitions are read, written sorted to a staging folder,
-    and swapped in with a dynamic partition overwrite, which replaces
-    exactly those partitions once the write has committed and leaves
-    every other partition untouched.
+    The chosen partitions are read, sorted and swapped in with a dynamic
+    partition overwrite: Spark writes them to its own staging folder and
+    replaces exactly those partitions once every task has finished, so
+    the rows never change and every other partition stays untouched.
     """
     table = spark.read.parquet(path)
     chosen = table if partitions is None else table.where(F.col(partition_col).isin(list(partitions)))
     sort = [F.col(c).asc_nulls_first() for c in cluster_by]
-    return _rewrite_from_staging(chosen, path, staging, partition_by=[partition_col],
-                                 dynamic=True, sort_within=sort)
+    (chosen.hint("rebalance", partition_col).sortWithinPartitions(F.col(partition_col), *sort)
+           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(partition_col).parquet(path))
+    return spark.read.parquet(path)
 
 
 def partition_folders(spark: SparkSession, path: str, partition_col: str,

@@ -20,7 +20,7 @@ def upsert_stream(spark: SparkSession, landing: str, schema: T.StructType, targe
     """Merge every change file landed so far into ``target``; return the current rows."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        merge_batch(spark, target, batch, staging=f"{checkpoint}/_staging/{epoch_id}")
+        merge_batch(spark, target, batch)
 
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))

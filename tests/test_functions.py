@@ -56,7 +56,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, sf001, tmp_path):
     from ridelake.plans import rides
     r = spark.read.parquet(f"{sf001}/ride_updates.parquet")
     target = str(tmp_path / "current")
-    rides.merge_batch(spark, target, r, str(tmp_path / "s1"))
+    rides.merge_batch(spark, target, r)
 
     def files():
         out = {}
@@ -68,7 +68,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, sf001, tmp_path):
 
     before = files()
     one = r.where(F.col("record_hash") == r.select(F.min("record_hash")).collect()[0][0])
-    current = rides.merge_batch(spark, target, one, str(tmp_path / "s2"))
+    current = rides.merge_batch(spark, target, one)
     after = files()
     changed = [b for b in before if before[b] != after.get(b)]
     assert len(changed) == 1

@@ -175,3 +175,24 @@ def test_append_load_recovers_from_a_stop_before_its_state_row(spark, sf001, tmp
     seen = {r["_load_id"]: r["count"] for r in
             api.committed(spark, dest, state, "_load_id").groupBy("_load_id").count().collect()}
     assert seen == {"load_1": n, "load_2": n}
+
+
+def test_recluster_sorts_chosen_partitions_only(spark, tmp_path):
+    import glob
+    import os
+
+    import pyarrow.parquet as pq
+
+    from ridelake.sinks.tables import recluster
+    path = str(tmp_path / "t")
+    rows = [(v, d) for d in ("2020-01-01", "2020-01-02") for v in (2, None, 1, 2, 1)]
+    df = spark.createDataFrame(rows, "VendorID bigint, d string").withColumn("dropoff_date", F.col("d").cast("date"))
+    df.repartition(3).write.partitionBy("dropoff_date").parquet(path)
+    untouched = sorted(glob.glob(f"{path}/dropoff_date=2020-01-02/*.parquet"))
+    out = recluster(spark, path, "dropoff_date", ["VendorID"], partitions=["2020-01-01"])
+    assert out.count() == len(rows)
+    files = glob.glob(f"{path}/dropoff_date=2020-01-01/*.parquet")
+    values = [v for f in sorted(files) for v in pq.read_table(f, columns=["VendorID"]).column(0).to_pylist()]
+    assert len(files) == 1 and values == [None, 1, 1, 2, 2]
+    assert sorted(glob.glob(f"{path}/dropoff_date=2020-01-02/*.parquet")) == untouched
+    assert all(os.path.exists(f) for f in untouched)

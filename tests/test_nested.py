@@ -98,8 +98,8 @@ def test_merge_is_order_independent_and_idempotent(spark, tmp_path):
     for order in ([0, 1, 2, 3], [3, 2, 1, 0]):
         target = str(tmp_path / f"t{order[0]}")
         for i in order:
-            rides.merge_batch(spark, target, df.where(F.col("batch_id") == rows[i][0]), str(tmp_path / "s"))
-        again = rides.merge_batch(spark, target, df, str(tmp_path / "s"))
+            rides.merge_batch(spark, target, df.where(F.col("batch_id") == rows[i][0]))
+        again = rides.merge_batch(spark, target, df)
         outs.append([tuple(r) for r in rides.current_state_view(again).collect()])
     assert outs[0] == outs[1]
     assert outs[0][0][3] == "paid" and outs[0][0][5] == 3 and outs[0][0][6] == 2
