@@ -45,7 +45,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
