@@ -8,5 +8,6 @@ WITH served AS (
 ), pages AS (
     SELECT page, body FROM served WHERE page < (SELECT s FROM stop)
 )
-SELECT p.page, CAST(r.i AS INTEGER) AS record_index, json_extract(p.body, '$[' || r.i || ']') AS rec
-FROM pages p, range(CAST(json_array_length(p.body) AS BIGINT)) r(i)
+SELECT p.page, CAST(u.i - 1 AS INTEGER) AS record_index, u.rec
+FROM pages p, LATERAL (SELECT unnest(CAST(p.body AS JSON[])) AS rec,
+                              generate_subscripts(CAST(p.body AS JSON[]), 1) AS i) u
