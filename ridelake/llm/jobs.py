@@ -13,6 +13,7 @@ from ridelake.llm.common import id_remainder
 from ridelake.llm.exact import exact_duplicates
 from ridelake.llm.language import identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
+from ridelake.llm.minhash import near_duplicates
 from ridelake.llm.mixing import mix_sources
 
 
@@ -43,3 +44,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of every document."""
     return mix_sources(_table(spark, folder, "documents")).drop("text_hash")
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 80 percent alike."""
+    return near_duplicates(_table(spark, folder, "documents"), words=4).drop("text_hash")
