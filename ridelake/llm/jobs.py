@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import id_remainder
+from ridelake.llm.embeddings import embedding_duplicates
 from ridelake.llm.exact import exact_duplicates
 from ridelake.llm.language import identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
@@ -49,3 +50,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 80 percent alike."""
     return near_duplicates(_table(spark, folder, "documents"), words=4).drop("text_hash")
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings of the same label with a cosine of at least 0.98."""
+    return embedding_duplicates(_table(spark, folder, "embeddings"))
