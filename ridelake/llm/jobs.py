@@ -15,6 +15,7 @@ from ridelake.llm.exact import exact_duplicates
 from ridelake.llm.language import identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
 from ridelake.llm.minhash import near_duplicates
+from ridelake.llm.scoring import score_documents
 from ridelake.llm.mixing import mix_sources
 
 
@@ -55,3 +56,9 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings of the same label with a cosine of at least 0.98."""
     return embedding_duplicates(_table(spark, folder, "embeddings"))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    return score_documents(docs.withColumn("held_out", id_remainder(F.col("doc_id"), 5) == 1))
