@@ -13,7 +13,7 @@ from ridelake.session import new_run_dir
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 #: Rows up to which a table with a few numbers a row may be broadcast.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:

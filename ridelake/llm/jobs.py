@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import id_remainder
+from ridelake.llm.common import id_remainder, tokenizer_dir
 from ridelake.llm.embeddings import embedding_duplicates
 from ridelake.llm.exact import exact_duplicates
 from ridelake.llm.language import identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
 from ridelake.llm.minhash import near_duplicates
+from ridelake.llm.packing import pack_documents
 from ridelake.llm.scoring import score_documents
 from ridelake.llm.mixing import mix_sources
 
@@ -62,3 +63,8 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model learned from four fifths of them."""
     docs = _table(spark, folder, "documents")
     return score_documents(docs.withColumn("held_out", id_remainder(F.col("doc_id"), 5) == 1))
+
+
+def document_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of token sequences, neighbours by content together."""
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_dir())
