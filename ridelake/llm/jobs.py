@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.common import id_remainder, tokenizer_dir
 from ridelake.llm.embeddings import embedding_duplicates
 from ridelake.llm.exact import exact_duplicates
+from ridelake.llm.extraction import extract_main_text
 from ridelake.llm.language import identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
 from ridelake.llm.minhash import near_duplicates
@@ -68,3 +69,8 @@ def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of token sequences, neighbours by content together."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_dir())
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
