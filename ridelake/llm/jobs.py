@@ -17,6 +17,7 @@ from ridelake.llm.language import identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
 from ridelake.llm.minhash import near_duplicates
 from ridelake.llm.packing import pack_documents
+from ridelake.llm.passages import repeated_passages
 from ridelake.llm.scoring import score_documents
 from ridelake.llm.mixing import mix_sources
 
@@ -74,3 +75,8 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur again anywhere."""
+    return repeated_passages(_table(spark, folder, "documents"))
