@@ -163,52 +163,66 @@ def _send_runs(owners: int):
     return run
 
 
-def _open_windows(body: bytes, sizes: np.ndarray, answers: list[dict] | None) -> tuple:
-    """Runs repeated as a whole, and the windows at edges with those that they may equal.
+def _intervals(first: np.ndarray, last: np.ndarray) -> bytes:
+    """Ranges of starts as pairs of numbers; ranges that touch are one."""
+    if not len(first):
+        return b""
+    new = np.append(True, first[1:] > last[:-1] + 1)
+    return np.stack([first[new], last[np.append(np.flatnonzero(new)[1:] - 1, len(last) - 1)]], axis=1).astype("<i8").tobytes()
 
-    Returns the runs, a mask of the repeated ones, the starts of the
-    windows, the kind of each, and the kinds' hashes and counts.
-    """
-    runs = Runs(body, sizes)
-    values = np.unique(np.concatenate([runs.grams, runs.strings]))
-    total = _totals(answers, len(values))
-    gram, string = (total[np.searchsorted(values, x)] for x in (runs.grams, runs.strings))
-    whole = string > 1
-    open_ = (gram > 1) & (~whole | (gram > string) | (gram == MANY))
-    length = (runs.last - runs.first + 1)[open_]
-    starts = np.repeat(runs.first[open_] - (np.cumsum(length) - length), length) + np.arange(length.sum())
-    kinds, sample = equal_suffixes(runs.hashes, starts, LENGTH)
-    prints = _shorten(mix64(runs.hashes.of(starts[sample], np.full(len(sample), LENGTH))))
-    hashes, place = np.unique(prints, return_inverse=True)
-    counts = np.bincount(place[kinds], minlength=len(hashes)) if len(kinds) else np.zeros(0, np.int64)
-    return runs, whole, starts, place[kinds] if len(kinds) else kinds, hashes, counts
+
+def _starts(intervals: bytes) -> np.ndarray:
+    """All starts in ``intervals``."""
+    first, last = np.frombuffer(intervals, "<i8").reshape(-1, 2).T
+    length = last - first + 1
+    return np.repeat(first - (np.cumsum(length) - length), length) + np.arange(length.sum())
 
 
 def _send_windows(owners: int):
+    """Messages about the windows at edges and those that they may equal, and on a row of its own each chunk's intervals."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                *_, hashes, counts = _open_windows(batch["body"][i].as_py(), batch["sizes"][i].values.to_numpy(),
-                                                   batch["runs"][i].as_py())
-                yield _mail_batch(list(_mail(batch["chunk"][i].as_py(), hashes, counts, owners)))
+                runs = Runs(batch["body"][i].as_py(), batch["sizes"][i].values.to_numpy())
+                values = np.unique(np.concatenate([runs.grams, runs.strings]))
+                total = _totals(batch["runs"][i].as_py(), len(values))
+                gram, string = (total[np.searchsorted(values, x)] for x in (runs.grams, runs.strings))
+                whole = string > 1
+                # A gram that occurs more often than the string around it has an edge somewhere.
+                open_ = (gram > 1) & (~whole | (gram > string) | (gram == MANY))
+                edges = _intervals(runs.first[open_], runs.last[open_])
+                starts = _starts(edges)
+                kinds, sample = equal_suffixes(runs.hashes, starts, LENGTH)
+                hashes, place = np.unique(_window_hashes(runs.hashes, starts[sample]), return_inverse=True)
+                counts = np.bincount(place[kinds], minlength=len(hashes)) if len(kinds) else np.zeros(0, np.int64)
+                chunk = batch["chunk"][i].as_py()
+                mail = _mail_batch([*_mail(chunk, hashes, counts, owners), (None, chunk, None, None, None)])
+                none = [None] * (mail.num_rows - 1)
+                yield (mail.append_column("whole", pa.array([*none, _intervals(runs.first[whole], runs.last[whole])], pa.binary()))
+                       .append_column("edges", pa.array([*none, edges], pa.binary())))
     return run
 
 
+def _window_hashes(hashes: PrefixHashes, starts: np.ndarray) -> np.ndarray:
+    return _shorten(mix64(hashes.of(starts, LENGTH)))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            body, sizes = batch["body"][i].as_py(), batch["sizes"][i].values.to_numpy()
-            runs, whole, starts, kinds, hashes, _ = _open_windows(body, sizes, batch["runs"][i].as_py())
+            body, edges = batch["body"][i].as_py(), _starts(batch["edges"][i].as_py())
             change = np.zeros(len(body) + 1, np.int32)
-            np.add.at(change, runs.first[whole], 1)
-            np.add.at(change, runs.last[whole] + LENGTH, -1)
-            if len(starts):
-                again = starts[_totals(batch["windows"][i].as_py(), len(hashes))[kinds] > 1]
-                np.add.at(change, again, 1)
-                np.add.at(change, again + LENGTH, -1)
+            first, last = np.frombuffer(batch["whole"][i].as_py(), "<i8").reshape(-1, 2).T
+            np.add.at(change, first, 1)
+            np.add.at(change, last + LENGTH, -1)
+            if len(edges):
+                hashes, place = np.unique(_window_hashes(PrefixHashes(body), edges), return_inverse=True)
+                again = edges[_totals(batch["windows"][i].as_py(), len(hashes))[place] > 1]
+                change[again] += 1
+                change[again + LENGTH] -= 1
             gone = np.cumsum(change[:-1]) > 0
             letters, rows, at = np.frombuffer(body, np.uint8), [], 0
-            for doc_id, size in zip(batch["doc_ids"][i].as_py(), sizes.tolist()):
+            for doc_id, size in zip(batch["doc_ids"][i].as_py(), batch["sizes"][i].as_py()):
                 own = gone[at:at + size]
                 spans = int(np.count_nonzero(own[1:] & ~own[:-1])) + int(size > 0 and own[0])
                 text = letters[at:at + size][~own] if spans else letters[at:at + size]
@@ -233,13 +247,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chunks = saved(docs.select("doc_id", F.col("text").cast("binary").alias("body"))
                    .mapInArrow(_chunk_texts, _CHUNKS), "passage-chunks")
 
-    def answered(texts: DataFrame, send, name: str) -> DataFrame:
-        """``texts`` with the answers to what ``send`` makes of them in a column ``name``."""
-        answers = saved(texts.mapInArrow(send, _MAIL).groupBy("owner").applyInPandas(_answer, _ANSWERS),
-                        f"passage-{name}")
-        size = answers.agg(F.sum(F.length("places") + F.length("counts"))).first()[0] or 0
-        lists = answers.groupBy("chunk").agg(F.collect_list(F.struct("first", "places", "counts")).alias(name))
-        return texts.join(F.broadcast(lists) if size <= BROADCAST_BYTES else lists, "chunk", "left")
-
-    with_runs = answered(chunks, _send_runs(owners), "runs")
-    return answered(with_runs, _send_windows(owners), "windows").mapInArrow(_remove, _RESULT)
+    def answers(mail: DataFrame, name: str) -> DataFrame:
+        """What the owners answer each chunk, as one row with a list ``name``."""
+        found = saved(mail.groupBy("owner").applyInPandas(_answer, _ANSWERS), f"passage-{name}")
+        size = found.agg(F.sum(F.length("places") + F.length("counts"))).first()[0] or 0
+        lists = found.groupBy("chunk").agg(F.collect_list(F.struct("first", "places", "counts")).alias(name))
+        return F.broadcast(lists) if size <= BROADCAST_BYTES else lists
+
+    runs = answers(chunks.mapInArrow(_send_runs(owners), _MAIL), "runs")
+    sent = saved(chunks.join(runs, "chunk", "left")
+                 .mapInArrow(_send_windows(owners), f"{_MAIL}, whole binary, edges binary"), "passage-windows")
+    windows = answers(sent.where("owner IS NOT NULL").drop("whole", "edges"), "windows")
+    intervals = sent.where("owner IS NULL").select("chunk", "whole", "edges")
+    size = intervals.agg(F.sum(F.length("whole") + F.length("edges"))).first()[0] or 0
+    intervals = F.broadcast(intervals) if size <= BROADCAST_BYTES else intervals
+    return chunks.join(intervals, "chunk").join(windows, "chunk", "left").mapInArrow(_remove, _RESULT)

@@ -52,31 +52,33 @@ class PrefixHashes:
             step >>= 1
         return low
 
-    def less(self, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
-        """Whether the first ``most`` bytes at ``a`` come before those at ``b``."""
-        shared = self.common(a, b, most)
-        last = np.minimum(shared, most - 1)
-        return (shared < most) & (self.data[a + last] < self.data[b + last])
 
+def suffix_order(hashes: PrefixHashes, starts: np.ndarray, length: int, full: np.ndarray) -> np.ndarray:
+    """The order of the suffixes at ``starts`` by their first ``length`` bytes, whose hashes are ``full``.
 
-def suffix_order(hashes: PrefixHashes, starts: np.ndarray, length: int) -> np.ndarray:
-    """The order of the suffixes at ``starts`` by their first ``length`` bytes.
-
-    Suffixes are first put in order by eight bytes. Those that agree in
+    Suffixes are first put in order by sixteen bytes. Those that agree in
     them are merge-sorted: runs of doubling length are merged at once, each
     suffix finding its place in the neighbouring run by binary search.
     """
-    head = np.zeros(len(starts), np.uint64)
-    for k in range(8):
-        head = head << np.uint64(8) | hashes.data[starts + k]
-    order = np.argsort(head, kind="stable")
-    head = head[order]
-    group = np.cumsum(np.diff(head, prepend=head[:1]) != 0)
+    words = np.lib.stride_tricks.sliding_window_view(hashes.data, 16)[starts].view(">u8").astype(np.uint64)
+    order = np.lexsort((words[:, 1], words[:, 0]))
+    words = words[order]
+    group = np.cumsum(np.append(False, (words[1:] != words[:-1]).any(axis=1)))
+
+    def less(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether suffix ``a`` comes before ``b``; equal ones are told by their hashes at once."""
+        out = full[a] != full[b]
+        at = np.flatnonzero(out)
+        x, y = starts[a[at]], starts[b[at]]
+        shared = np.minimum(hashes.common(x, y, length), length - 1)
+        out[at] = hashes.data[x + shared] < hashes.data[y + shared]
+        return out
+
     size = np.bincount(group)
     tied = np.flatnonzero(size[group] > 1)
     if not len(tied):
         return order
-    mine, group = starts[order[tied]], group[tied]
+    mine, group = order[tied], group[tied]
     begin = np.flatnonzero(np.diff(group, prepend=-1))
     size = np.diff(np.append(begin, len(group)))
     begin, size = np.repeat(begin, size), np.repeat(size, size)
@@ -97,8 +99,8 @@ def suffix_order(hashes: PrefixHashes, starts: np.ndarray, length: int) -> np.nd
             middle = (low[going] + high[going]) // 2
             against = mine[now[first[going] + middle]]
             # Of equal suffixes those of the left run come first.
-            before = np.where(left[going], hashes.less(against, own[going], length),
-                              ~hashes.less(own[going], against, length))
+            on_left = left[going]
+            before = less(np.where(on_left, against, own[going]), np.where(on_left, own[going], against)) == on_left
             low[going] = np.where(before, middle + 1, low[going])
             high[going] = np.where(before, high[going], middle)
         target = first + at // (2 * run) * 2 * run + at % run + low - start
@@ -117,15 +119,13 @@ def equal_suffixes(hashes: PrefixHashes, starts: np.ndarray, length: int) -> tup
     """
     if not len(starts):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    order = suffix_order(hashes, starts, length)
-    a, b = starts[order[:-1]], starts[order[1:]]
-    span = np.full(len(a), length)
-    same = hashes.of(a, span) == hashes.of(b, span)
+    full = hashes.of(starts, length)
+    order = suffix_order(hashes, starts, length, full)
+    same = full[order[1:]] == full[order[:-1]]
+    text = np.lib.stride_tricks.sliding_window_view(hashes.data, length)
     at = np.flatnonzero(same)
-    for k in range(0, length, 8):
-        wrong = (hashes.data[a[at, None] + np.arange(k, min(k + 8, length))]
-                 != hashes.data[b[at, None] + np.arange(k, min(k + 8, length))]).any(axis=1)
-        same[at[wrong]] = False
+    for part in np.array_split(at, len(at) // 50_000 + 1):
+        same[part] = (text[starts[order[part]]] == text[starts[order[part + 1]]]).all(axis=1)
     number = np.cumsum(np.append(True, ~same)) - 1
     out = np.empty(len(starts), np.int64)
     out[order] = number
