@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import lru_cache
 
 import tiktoken
@@ -12,7 +13,7 @@ import tiktoken
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS = "byte_bpe_50k.tiktoken"
-_REMEMBERED = 500_000
+_REMEMBERED = 1_000_000
 #: A space next to other white space, where a text can't be cut at its spaces.
 _RUN = re.compile(r" \s|\s ")
 
@@ -33,7 +34,8 @@ class WordTokens(dict):
         return value
 
     def plain(self, text: str) -> bytes:
-        return self.coding.encode_to_numpy(text).astype("<u4").tobytes() if text else b""
+        ids = self.coding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
