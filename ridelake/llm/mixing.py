@@ -90,7 +90,8 @@ def mix_sources(docs: DataFrame, seed: int = 0, weights: Sequence[float] = WEIGH
                  .select("t.*", F.col("cut.bucket").alias("cut"), "cut.before"), "mix-plan")
     ranked = rows.join(small_side(plan), rows["source"].eqNullSafe(plan["of"]))
     share = F.col("target") / F.greatest("source_size", F.lit(1)) - F.col("copies")
-    odds = F.col("random") / (1 - F.col("random")) / (share / (1 - share))
+    # Where whole copies meet the target, nothing is drawn and the odds of inclusion are 0.
+    odds = F.try_divide(F.col("random") / (1 - F.col("random")), F.try_divide(share, 1 - share))
     order = (Window.partitionBy("source").orderBy(odds, "doc_id", "text_hash")
              .rowsBetween(Window.unboundedPreceding, -1))
     at_cut = (ranked.where(bucket == F.col("cut"))

@@ -37,7 +37,9 @@ from ridelake.llm.suffixes import PrefixHashes, equal_suffixes
 
 LENGTH = 200
 GRAM = 60
-CHUNK_BYTES = 4_000_000
+#: Text that exchanges messages as a whole, and text that is hashed at a time.
+CHUNK_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 HASH_BITS = 61
 #: Counts are sent in one byte; this one stands for itself and all above.
 MANY = 255
@@ -153,22 +155,36 @@ def _totals(answers: list[dict] | None, n: int) -> np.ndarray:
     return total
 
 
+def _sliced_runs(body: bytes, sizes: np.ndarray) -> tuple[list[tuple[int, Runs]], np.ndarray, np.ndarray]:
+    """The runs of a chunk's slices with the slices' starts, and the chunk's distinct hashes and their counts."""
+    ends = np.cumsum(sizes)
+    cuts = np.append(np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=0)), len(sizes))
+    slices, begin = [], 0
+    for end in np.unique(cuts):
+        if end > begin:
+            start = int(ends[begin] - sizes[begin])
+            slices.append((start, Runs(body[start:int(ends[end - 1])], sizes[begin:end])))
+            begin = end
+    every = [x for _, r in slices for x in (r.grams, r.strings)]
+    return slices, *np.unique(np.concatenate(every), return_counts=True)
+
+
 def _send_runs(owners: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                runs = Runs(batch["body"][i].as_py(), batch["sizes"][i].values.to_numpy())
-                values, counts = np.unique(np.concatenate([runs.grams, runs.strings]), return_counts=True)
+                _, values, counts = _sliced_runs(batch["body"][i].as_py(), batch["sizes"][i].values.to_numpy())
                 yield _mail_batch(list(_mail(batch["chunk"][i].as_py(), values, counts, owners)))
     return run
 
 
-def _intervals(first: np.ndarray, last: np.ndarray) -> bytes:
-    """Ranges of starts as pairs of numbers; ranges that touch are one."""
+def _intervals(first: np.ndarray, last: np.ndarray, start: int) -> bytes:
+    """Ranges of starts, counted from ``start``, as pairs of numbers; ranges that touch are one."""
     if not len(first):
         return b""
     new = np.append(True, first[1:] > last[:-1] + 1)
-    return np.stack([first[new], last[np.append(np.flatnonzero(new)[1:] - 1, len(last) - 1)]], axis=1).astype("<i8").tobytes()
+    ends = last[np.append(np.flatnonzero(new)[1:] - 1, len(last) - 1)]
+    return (np.stack([first[new], ends], axis=1) + start).astype("<i8").tobytes()
 
 
 def _starts(intervals: bytes) -> np.ndarray:
@@ -183,23 +199,27 @@ def _send_windows(owners: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                runs = Runs(batch["body"][i].as_py(), batch["sizes"][i].values.to_numpy())
-                values = np.unique(np.concatenate([runs.grams, runs.strings]))
+                slices, values, _ = _sliced_runs(batch["body"][i].as_py(), batch["sizes"][i].values.to_numpy())
                 total = _totals(batch["runs"][i].as_py(), len(values))
-                gram, string = (total[np.searchsorted(values, x)] for x in (runs.grams, runs.strings))
-                whole = string > 1
-                # A gram that occurs more often than the string around it has an edge somewhere.
-                open_ = (gram > 1) & (~whole | (gram > string) | (gram == MANY))
-                edges = _intervals(runs.first[open_], runs.last[open_])
-                starts = _starts(edges)
-                kinds, sample = equal_suffixes(runs.hashes, starts, LENGTH)
-                hashes, place = np.unique(_window_hashes(runs.hashes, starts[sample]), return_inverse=True)
-                counts = np.bincount(place[kinds], minlength=len(hashes)) if len(kinds) else np.zeros(0, np.int64)
+                whole, edges, hashes, counts = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for start, runs in slices:
+                    gram, string = (total[np.searchsorted(values, x)] for x in (runs.grams, runs.strings))
+                    repeated = string > 1
+                    # A gram that occurs more often than the string around it has an edge somewhere.
+                    open_ = (gram > 1) & (~repeated | (gram > string) | (gram == MANY))
+                    whole.append(_intervals(runs.first[repeated], runs.last[repeated], start))
+                    edges.append(_intervals(runs.first[open_], runs.last[open_], start))
+                    starts = _starts(edges[-1]) - start
+                    kinds, sample = equal_suffixes(runs.hashes, starts, LENGTH)
+                    hashes.append(_window_hashes(runs.hashes, starts[sample]))
+                    counts.append(np.bincount(kinds, minlength=len(sample)))
+                hashes, place = np.unique(np.concatenate(hashes), return_inverse=True)
+                counts = np.bincount(place, np.concatenate(counts), len(hashes)).astype(np.int64)
                 chunk = batch["chunk"][i].as_py()
                 mail = _mail_batch([*_mail(chunk, hashes, counts, owners), (None, chunk, None, None, None)])
                 none = [None] * (mail.num_rows - 1)
-                yield (mail.append_column("whole", pa.array([*none, _intervals(runs.first[whole], runs.last[whole])], pa.binary()))
-                       .append_column("edges", pa.array([*none, edges], pa.binary())))
+                yield (mail.append_column("whole", pa.array([*none, b"".join(whole)], pa.binary()))
+                       .append_column("edges", pa.array([*none, b"".join(edges)], pa.binary())))
     return run
 
 
