@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 SYMBOLS = 64
 #: Cells of the table of documents by trigrams that a task fills at a time.
-_CELLS = 4_000_000
+_CELLS = 2_000_000
+#: Characters that a task reads at a time.
+_SLICE_CHARS = 1_000_000
 UNKNOWN = "und"
 
 
@@ -49,6 +51,13 @@ def _bind(codes: np.ndarray) -> np.ndarray:
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """One bundled vector for each text; a text without letters has only zeros."""
+    groups = np.cumsum([len(t) for t in texts]) // _SLICE_CHARS
+    cuts = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(texts))
+    parts = [_vectors(texts[a:b]) for a, b in zip(cuts, cuts[1:])]
+    return np.concatenate(parts) if parts else np.zeros((0, DIMENSIONS), np.float32)
+
+
+def _vectors(texts: list[str]) -> np.ndarray:
     texts = [t.lower() for t in texts]
     sizes = np.array([len(t) for t in texts])
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -122,12 +131,12 @@ def identify_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        vectors = text_vectors([t or "" for t in texts]).astype(np.float64)
+        vectors = text_vectors([t or "" for t in texts])
         size = np.linalg.norm(vectors, axis=1)
         if not langs:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
         vectors /= np.maximum(size, 1e-9)[:, None]
-        vectors -= shared
+        vectors -= shared.astype(np.float32)
         cosine = vectors @ own.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
         best = cosine.argmax(axis=1)
         has_letter = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
