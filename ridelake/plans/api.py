@@ -193,8 +193,12 @@ def load_incremental(df: DataFrame, dest: str, state: str, cursor: str, initial:
         batch = batch.join(boundary, cond, "left_anti")
     (batch.withColumn("_run", F.lit(run)).write.mode("overwrite")
           .option("partitionOverwriteMode", "dynamic").partitionBy("_run").parquet(dest))
-    written = spark.read.parquet(dest).where(F.col("_run") == run)
+    written = (spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("_run", T.IntegerType())]))
+               .parquet(dest).where(F.col("_run") == run))
     rows, newest = written.agg(F.count(F.lit(1)), F.max(cursor)).collect()[0]
+    if not rows:
+        # An empty file carries the columns, so that a destination without rows can be read.
+        spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(f"{dest}/_run={run}")
     new_cursor = max(last, newest) if newest is not None else last
     spark.createDataFrame([(run, new_cursor, int(rows))], STATE_SCHEMA).write.mode("append").parquet(state)
     return int(rows)

@@ -155,6 +155,9 @@ def table_truncate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 #: Text layout of zone-less timestamps in CSV and JSON exports (microseconds kept).
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: Keep outer spaces in CSV exports, and tell null from empty text.
+EXPORT_CSV = {"header": "true", "timestampNTZFormat": EXPORT_TIME_FORMAT, "nullValue": "\\N",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_files(df: DataFrame, folder: str, fmt: str) -> str:
@@ -164,7 +167,7 @@ def export_files(df: DataFrame, folder: str, fmt: str) -> str:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("timestampNTZFormat", EXPORT_TIME_FORMAT).csv(path)
+        writer.options(**EXPORT_CSV).csv(path)
     elif fmt == "jsonl":
         writer.option("timestampNTZFormat", EXPORT_TIME_FORMAT).json(path)
     else:
@@ -177,8 +180,7 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return (reader.option("header", True).option("timestampNTZFormat", EXPORT_TIME_FORMAT)
-                .option("mode", "FAILFAST").csv(path))
+        return reader.options(**EXPORT_CSV).option("mode", "FAILFAST").csv(path)
     return reader.option("timestampNTZFormat", EXPORT_TIME_FORMAT).option("mode", "FAILFAST").json(path)
 
 

@@ -37,7 +37,9 @@ def _source_class():
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as resp:
                     body = json.loads(resp.read().decode("utf-8"))
-                return body if isinstance(body, list) else None
+                if not isinstance(body, list):
+                    raise ValueError(f"{url} answered with {type(body).__name__} instead of an array of records")
+                return body
             except urllib.error.HTTPError as exc:
                 if exc.code == 404:
                     return None
@@ -94,7 +96,8 @@ def _source_class():
             last = self._last_page()
             if last < self.base:
                 return [InputPartition((self.base, self.base))]
-            pages = list(range(self.base, last + 2))
+            end = last + 2 if self.max_pages is None else min(last + 2, self.base + self.max_pages)
+            pages = list(range(self.base, end))
             return [InputPartition((chunk[0], chunk[-1]))
                     for chunk in (pages[i:i + self.per_task] for i in range(0, len(pages), self.per_task))]
 

@@ -26,8 +26,11 @@ def land_files(manifest: DataFrame, dest: str, retries: int = 3, delay_seconds:
 
     The result is lazy and fetches again each time it is computed: store
     it (for example with ``create_table_as``) before using it twice.
+    ``dest`` is a folder that all executors mount; other stores are refused.
     """
     folder = dest[len("file:"):] if dest.startswith("file:") else dest
+    if "://" in folder.lstrip("/"):
+        raise ValueError(f"files are landed in mounted folders; {dest} needs a file-system client")
 
     def fetch_batches(batches):
         import os
@@ -62,11 +65,13 @@ def land_files(manifest: DataFrame, dest: str, retries: int = 3, delay_seconds:
                         size, status, error = stored, "stored", None
                         break
                     except Exception as exc:
-                        error = f"{type(exc).__name__}: {exc}"[:500]
+                        error = f"{type(exc).__name__}: {exc}"
                         if attempts < retries:
                             time.sleep(delay_seconds)
                 out.append((name, url, size, attempts, status, error))
             yield pd.DataFrame(out, columns=["file_name", "url", "bytes", "attempts", "status", "error"])
 
-    spread = manifest.select("file_name", "url").repartition(F.col("file_name"))
+    # A stated number of partitions keeps adaptive execution from merging a short list into one task.
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = manifest.select("file_name", "url").repartition(tasks, F.col("file_name"))
     return spread.mapInPandas(fetch_batches, STATUS_SCHEMA)
