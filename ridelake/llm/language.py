@@ -27,6 +27,8 @@ SYMBOLS = 64
 _CELLS = 2_000_000
 #: Characters that a task reads at a time.
 _SLICE_CHARS = 1_000_000
+#: Texts whose vectors a task holds at a time.
+_SLICE_ROWS = 1000
 UNKNOWN = "und"
 
 
@@ -88,7 +90,7 @@ def _vectors(texts: list[str]) -> np.ndarray:
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each language of a task's rows, the sum of its texts' vectors scaled to equal length."""
     sums: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in (b.slice(at, _SLICE_ROWS) for b in batches for at in range(0, b.num_rows, _SLICE_ROWS)):
         langs = np.array(batch["lang"].to_pylist(), object)
         vectors = text_vectors(batch["text"].to_pylist())
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
@@ -129,8 +131,7 @@ def identify_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column
     own = table - shared if len(langs) else table
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9) if len(langs) else 1
 
-    @F.pandas_udf("lang_pred string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    def found(texts: pd.Series) -> pd.DataFrame:
         vectors = text_vectors([t or "" for t in texts])
         size = np.linalg.norm(vectors, axis=1)
         if not langs:
@@ -143,4 +144,10 @@ def identify_language(text: Column, prototypes: dict[str, np.ndarray]) -> Column
         score = np.clip(cosine[np.arange(len(best)), best], 0, 1)
         return pd.DataFrame({"lang_pred": np.where(has_letter, np.array(langs, object)[best], UNKNOWN),
                              "score": np.where(has_letter, score, 0.0)})
+
+    @F.pandas_udf("lang_pred string, score double")
+    def identify(texts: pd.Series) -> pd.DataFrame:
+        return pd.concat([found(texts[at:at + _SLICE_ROWS]) for at in range(0, max(1, len(texts)), _SLICE_ROWS)],
+                         ignore_index=True)
+
     return identify(text)

@@ -127,7 +127,7 @@ def _compare(words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, rows = None, []
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             found = []
             for key, node, part, body in zip(*(batch[c].to_pylist() for c in ("group", "node", "part", "body"))):
                 if key != group:

@@ -6,7 +6,7 @@ from hashlib import blake2b
 
 import numpy as np
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 200_000
 
 
 class _WordHashes(dict):
