@@ -105,11 +105,16 @@ def zero_fare_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return y.agg(F.count_if(F.col("fare_amount") == 0).alias("trips"))
 
 
-def pickup_location_counts(spark: SparkSession, source_dir: str, refresh: bool = False) -> DataFrame:
-    """Trips per pickup zone id, stored once as a table and replaced on refresh."""
+def pickup_location_counts(spark: SparkSession, source_dir: str, refresh: bool = False,
+                           dest: str | None = None) -> DataFrame:
+    """Trips per pickup zone id, stored once as a table and replaced on refresh.
+
+    ``dest`` names the table's lasting place; without it the table goes
+    into this run's own folder.
+    """
     y = SourceTables(spark, source_dir).yellow
     counts = y.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
-    dest = f"{new_run_dir(spark, 'pickup_location_counts')}/pickup_location_counts"
+    dest = dest or f"{new_run_dir(spark, 'pickup_location_counts')}/pickup_location_counts"
     return materialize(counts, dest, refresh=refresh)
 
 

@@ -102,15 +102,15 @@ PAYLOAD_ORDER = ("batch_id", "vendor_name", "time", "coordinates", "passengers",
                  "payment_status", "updated_at")
 
 
-def winner_key(df: DataFrame, extra: tuple[str, ...] = ()) -> Column:
+def winner_key(df: DataFrame) -> Column:
     """Struct whose minimum per ride is the winning version.
 
     The rule's fields come first; the remaining version fields follow, so
     two different versions never compare equal.
     """
     payload = [c for c in PAYLOAD_ORDER if c in df.columns]
-    payload += [c for c in df.columns if c not in payload and c != KEY and c not in extra]
-    return F.struct(*version_order(df), *[F.col(c) for c in payload], *[F.col(c) for c in extra])
+    payload += [c for c in df.columns if c not in payload and c != KEY]
+    return F.struct(*version_order(df), *[F.col(c) for c in payload])
 
 
 def latest_versions(df: DataFrame, key: str = KEY) -> DataFrame:
@@ -139,9 +139,8 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame,
     folder and replaces them only when every task has finished, so a lost
     task re-reads the old files, which are still in place. A small batch
     against a large table costs the batch plus its buckets, not the whole
-    table. The winner's
-    passenger list is stored with it, so the child rows
-    (:func:`current_children`) always belong to the current version.
+    table. The passengers of the winners replace those of the
+    same buckets in a child table (:func:`merged_passengers`).
     """
     rides_path = f"{target}/rides"
     batch = batch.select(*[c for c in batch.columns if c != "_bucket"]).withColumn(
@@ -153,7 +152,19 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame,
     winners = latest_versions(batch, key)
     (winners.hint("rebalance", "_bucket").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(rides_path))
-    return spark.read.parquet(rides_path)
+    current = spark.read.parquet(rides_path)
+    children = (current_children(current.where(F.col("_bucket").isin(touched)), key)
+                .withColumn("_bucket", key_bucket("_parent_id", buckets)))
+    # One empty row for each bucket, so that a bucket left without passengers is replaced too.
+    marks = spark.createDataFrame([(b,) for b in touched], "_bucket int")
+    (children.unionByName(marks, allowMissingColumns=True).hint("rebalance", "_bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{target}/rides__passengers"))
+    return current
+
+
+def merged_passengers(spark: SparkSession, target: str) -> DataFrame:
+    """The stored passengers of all current versions in the table at ``target``."""
+    return spark.read.parquet(f"{target}/rides__passengers").where("_list_idx IS NOT NULL").drop("_bucket")
 
 
 def current_children(current: DataFrame, key: str = KEY) -> DataFrame:
@@ -180,37 +191,33 @@ def ride_merge_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # History of versions
 # ---------------------------------------------------------------------------
 
-def batch_load_time(batch_id: Column) -> Column:
-    """Delivery time of a daily batch: midnight of its day, batch 1 being 2009-06-01."""
-    day = F.date_add(F.lit("2009-06-01").cast("date"), (batch_id - 1).cast("int"))
-    return day.cast("timestamp_ntz")
-
+def append_history(spark: SparkSession, history: str, batches: DataFrame) -> None:
+    """Add whole delivery batches to the history table, each row with its load time.
 
-def append_history(spark: SparkSession, history: str, batch: DataFrame,
-                   loaded_at: Column | None = None) -> None:
-    """Append a batch to the history table, each row with its load time."""
-    stamped = batch.withColumn("_loaded_at", loaded_at if loaded_at is not None
-                               else batch_load_time(F.col("batch_id")))
-    stamped.write.mode("append").partitionBy("batch_id").parquet(history)
+    A batch that is loaded again takes the place of its earlier rows, so
+    a rerun doubles nothing and completes a load that was cut short.
+    """
+    (batches.withColumn("_loaded_at", F.localtimestamp()).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(history))
 
 
 def version_history(history: DataFrame, key: str = KEY) -> DataFrame:
-    """One row per distinct version with its first batch, copy count and current flag."""
+    """One row per distinct version with its first batch, copy count and current flag.
+
+    The current version is found by a join on all version columns, which
+    spreads the versions of one ride over the tasks.
+    """
     history = history.withColumn("batch_id", F.col("batch_id").cast("bigint"))
     version_cols = [c for c in history.columns if c not in ("batch_id", "_loaded_at")]
     versions = (history.groupBy(*version_cols)
                 .agg(F.min("batch_id").alias("first_batch_id"), F.count(F.lit(1)).alias("copies"),
-                     F.max("batch_id").alias("_last_batch")))
-    vid = F.sha2(F.to_json(F.struct(*[F.col(c) for c in version_cols])), 256)
-    ranked = (versions.withColumn("batch_id", F.col("_last_batch")).withColumn("_vid", vid)
-              .drop("_last_batch"))
-    candidates = ranked.select(key, *[c for c in version_cols if c != key], "batch_id", "_vid")
-    best = (candidates.groupBy(key)
-            .agg(F.min(winner_key(candidates, extra=("_vid",))).alias("_best"))
-            .select(key, F.col("_best._vid").alias("_winner")))
-    return (ranked.join(best, key)
+                     F.max("batch_id").alias("batch_id")))
+    current = latest_versions(versions.select(*version_cols, "batch_id"), key).select(
+        *[F.col(c).alias(f"_current_{c}") for c in version_cols], F.lit(True).alias("_is_current"))
+    same = [F.col(c).eqNullSafe(F.col(f"_current_{c}")) for c in version_cols]
+    return (versions.join(current, same, "left")
             .select(key, "updated_at", "payment_status", "first_batch_id", "copies",
-                    (F.col("_vid") == F.col("_winner")).alias("is_current")))
+                    F.coalesce("_is_current", F.lit(False)).alias("is_current")))
 
 
 def ride_history_append(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -114,6 +114,12 @@ def rename_columns(spark: SparkSession, path: str, mapping: dict[str, str], stag
     return _rewrite_from_staging(table.withColumnsRenamed(mapping), path, staging)
 
 
+def _in_order(df: DataFrame, partition_col: str, sort_by: Sequence[Column]) -> DataFrame:
+    """Rows in ranges of the partition value and then ``sort_by``; a hash splits ranges of equal values."""
+    order = [F.col(partition_col), *sort_by]
+    return df.repartitionByRange(*order, F.xxhash64(*df.columns)).sortWithinPartitions(*order)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       value: Column | None = None, sort_by: Sequence[Column] = (),
                       mode: str = "overwrite", read_back: bool = True) -> DataFrame | None:
@@ -122,15 +128,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
     The rows are rebalanced on the partition value first: adaptive
     execution then splits a hot partition value over several tasks and
     merges small ones, so no task writes a third of the table and no
-    partition folder fills with tiny files. ``sort_by`` orders the rows
-    inside every file, which lets Parquet min/max statistics skip row
-    groups for filters on those columns.
+    partition folder fills with tiny files. With ``sort_by`` the rows are
+    put in order across files as well as inside them, which lets Parquet
+    min/max statistics skip files and row groups for filters on those
+    columns.
     """
     if value is not None:
         df = df.withColumn(partition_col, value)
-    out = df.hint("rebalance", partition_col)
-    if sort_by:
-        out = out.sortWithinPartitions(F.col(partition_col), *sort_by)
+    out = _in_order(df, partition_col, sort_by) if sort_by else df.hint("rebalance", partition_col)
     (out.write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(partition_col)
@@ -183,7 +188,7 @@ def recluster(spark: SparkSession, path: str, partition_col: str, cluster_by: Se
     table = spark.read.parquet(path)
     chosen = table if partitions is None else table.where(F.col(partition_col).isin(list(partitions)))
     sort = [F.col(c).asc_nulls_first() for c in cluster_by]
-    (chosen.hint("rebalance", partition_col).sortWithinPartitions(F.col(partition_col), *sort)
+    (_in_order(chosen, partition_col, sort)
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(partition_col).parquet(path))
     return spark.read.parquet(path)
