@@ -1,12 +1,14 @@
 """Packing documents into token windows with their nearest neighbours by BM25.
 
 Full windows of a long document stand alone. What is left of each document
-is dealt to shards of bounded size. A shard builds an inverted index of
-its documents; each unused document, the longest first, seeds a window and
-asks the index for unused neighbours, which fill the window from the best
-on. Documents are cut at blocks: a neighbour that doesn't fit gives its
-first blocks, and the last gap gets the end of a document that fits it
-best. Only a shard's last window keeps a gap of any size.
+is dealt to shards of bounded size by content, so that neighbours meet in
+a corpus of any size. A shard builds an inverted index of its documents,
+weighted by the document frequencies of the whole corpus; each unused
+document, the longest first, seeds a window and asks the index for unused
+neighbours, which fill the window from the best on. Documents are cut at
+blocks: a neighbour that doesn't fit gives its first blocks, and the last
+gap gets the end of a document that fits it best. Only a shard's last
+window keeps a gap of any size.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.common import saved
+from ridelake.llm.neighbourhoods import DIMENSIONS, SAMPLED, ShardTree, TermWeights
 from ridelake.llm.tokens import word_tokens
 
 WINDOW = 2048
@@ -66,14 +69,11 @@ def pieces(n: int) -> list[tuple[int, int]]:
 class InvertedIndex:
     """BM25 weights of a shard's documents by term."""
 
-    def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
-        n, sizes = len(terms), np.array([c.sum() for c in counts], np.float64)
-        owner = np.repeat(np.arange(n), [len(t) for t in terms])
+    def __init__(self, terms: list[np.ndarray], counts: list[np.ndarray], weights: TermWeights):
+        owner = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
         values, places = np.unique(np.concatenate(terms), return_inverse=True)
         found = np.bincount(places, minlength=len(values))
-        tf = np.concatenate(counts).astype(np.float64)
-        rare = np.log1p((n - found + 0.5) / (found + 0.5))[places]
-        weight = rare * tf * (k1 + 1) / (tf + k1 * (1 - b + b * sizes[owner] / max(sizes.mean(), 1)))
+        weight = np.concatenate([weights(t, c) for t, c in zip(terms, counts)])
         order = np.argsort(places, kind="stable")
         self.owner, self.weight = owner[order], weight[order]
         self.ends = np.cumsum(found)
@@ -136,26 +136,53 @@ def fill_windows(sizes: list[list[int]], index: InvertedIndex) -> Iterator[list[
             yield window
 
 
-def _pack(table: pa.Table) -> pa.Table:
-    shard = table["shard"][0].as_py()
-    table = table.sort_by("row")
-    ids, tokens, sums = (table[c].to_pylist() for c in ("doc_id", "tokens", "sums"))
-    cuts = [pieces(n) for n in tokens]
-    whole = [n // WINDOW for n in tokens]
-    out, sequence = [], shard << 32
-    for i, n in enumerate(whole):
-        for k in range(n):
-            out.append((ids[i], cuts[i][k][0], WINDOW, sums[i][k], tokens[i], sequence, 0))
+def _arrays(column: pa.ChunkedArray | pa.Array) -> list[np.ndarray]:
+    return [x.values.to_numpy() for x in column]
+
+
+def _vectors(weights):
+    """The documents' vectors as bytes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = weights.value.directions()
+        for batch in batches:
+            found = weights.value.vectors(_arrays(batch["terms"]), _arrays(batch["counts"]), directions)
+            yield pa.record_batch([pa.array([v.tobytes() for v in found], pa.binary())], names=["vector"])
+    return run
+
+
+def _deal(weights, tree):
+    """Add each document's shard."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = weights.value.directions()
+        for batch in batches:
+            found = weights.value.vectors(_arrays(batch["terms"]), _arrays(batch["counts"]), directions)
+            shard = tree.value.deal(found, batch["row"].to_numpy())
+            yield pa.record_batch([*batch.columns, pa.array(shard, pa.int64())], names=[*batch.schema.names, "shard"])
+    return run
+
+
+def _pack(weights):
+    def run(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        table = table.sort_by("row")
+        ids, tokens, sums = (table[c].to_pylist() for c in ("doc_id", "tokens", "sums"))
+        cuts = [pieces(n) for n in tokens]
+        whole = [n // WINDOW for n in tokens]
+        out, sequence = [], shard << 32
+        for i, n in enumerate(whole):
+            for k in range(n):
+                out.append((ids[i], cuts[i][k][0], WINDOW, sums[i][k], tokens[i], sequence, 0))
+                sequence += 1
+        lists = [_arrays(table[c]) for c in ("terms", "counts")]
+        for window in fill_windows([[size for _, size in c[n:]] for c, n in zip(cuts, whole)], InvertedIndex(*lists, weights.value)):
+            offset = 0
+            for i, block in window:
+                start, size = cuts[i][whole[i] + block]
+                out.append((ids[i], start, size, sums[i][whole[i] + block], tokens[i], sequence, offset))
+                offset += size
             sequence += 1
-    lists = [[x.values.to_numpy() for x in table[c]] if len(table) else [] for c in ("terms", "counts")]
-    for window in fill_windows([[size for _, size in c[n:]] for c, n in zip(cuts, whole)], InvertedIndex(*lists)):
-        offset = 0
-        for i, block in window:
-            start, size = cuts[i][whole[i] + block]
-            out.append((ids[i], start, size, sums[i][whole[i] + block], tokens[i], sequence, offset))
-            offset += size
-        sequence += 1
-    return pa.table([pa.array(c, pa.int64()) for c in zip(*out)], names=[c.split()[0] for c in _PIECES.split(", ")])
+        return pa.table([pa.array(c, pa.int64()) for c in zip(*out)], names=[c.split()[0] for c in _PIECES.split(", ")])
+    return run
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -172,6 +199,18 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """
     tokenized = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(_tokenize(tokenizer_dir), _TOKENIZED),
                       "packing-tokens")
-    shards = max(1, math.ceil(tokenized.count() / SHARD_DOCUMENTS))
-    shard = F.pmod(F.xxhash64("row"), F.lit(shards))
-    return tokenized.withColumn("shard", shard).groupBy("shard").applyInArrow(_pack, _PIECES)
+    documents, mean_size = tokenized.agg(F.count(F.lit(1)), F.coalesce(F.avg(F.col("tokens") % WINDOW), F.lit(0.0))).first()
+    # No more rows than the vocabulary has ids.
+    found = tokenized.select(F.explode("terms").alias("term")).groupBy("term").count().collect()
+    context = docs.sparkSession.sparkContext
+    weights = context.broadcast(TermWeights({r["term"]: r["count"] for r in found}, documents, mean_size))
+    shards = max(1, math.ceil(documents / SHARD_DOCUMENTS))
+    sample = []
+    if shards > 1:
+        chosen = F.pmod(F.xxhash64("row"), F.lit(documents)) < shards * SAMPLED
+        sample = [r["vector"] for r in tokenized.where(chosen).select("terms", "counts")
+                  .mapInArrow(_vectors(weights), "vector binary").collect()]
+    vectors = np.frombuffer(b"".join(sample), np.float32).reshape(-1, DIMENSIONS)
+    tree = context.broadcast(ShardTree(vectors, shards))
+    return (tokenized.mapInArrow(_deal(weights, tree), f"{_TOKENIZED}, shard long")
+            .groupBy("shard").applyInArrow(_pack(weights), _PIECES))
