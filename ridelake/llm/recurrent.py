@@ -5,10 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 HIDDEN = 32
-LANES = 64
+LANES = 128
 WINDOW = 32
-EPOCHS = 4
-RATE = 4e-3
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -31,63 +29,72 @@ def _step(net: dict, token: np.ndarray, h: np.ndarray) -> tuple:
     return new + keep * (h - new), reset, keep, new, g[:, 2 * HIDDEN:]
 
 
-def train(documents: list[np.ndarray], classes: int, end: int) -> dict[str, np.ndarray]:
-    """Fit the network to sequences of classes by backpropagation through windows of ``WINDOW`` tokens.
+class Training:
+    """Fits a copy of a network to sequences of classes by backpropagation through windows of ``WINDOW`` tokens."""
 
-    Each sequence ends with ``end``. The state passes from window to window
-    and starts anew with each document.
-    """
-    net = new_network(classes)
-    total = sum(map(len, documents))
-    length = (total - 1) // LANES
-    if length < 1:
-        return net
-    moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
-    rng, updates = np.random.default_rng(13), 0
-    for epoch in range(EPOCHS):
-        stream = np.concatenate([[end], *(documents[i] for i in rng.permutation(len(documents)))])
-        lanes = stream[:LANES * length].reshape(LANES, length)
-        follow = stream[1:LANES * length + 1].reshape(LANES, length)
-        h = np.zeros((LANES, HIDDEN), np.float32)
+    def __init__(self, net: dict[str, np.ndarray], rate: float):
+        self.net, self.rate, self.updates = {k: v.copy() for k, v in net.items()}, rate, 0
+        self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
+
+    def learn(self, documents: list[np.ndarray], end: int) -> None:
+        """Read all ``documents`` once; each ends with ``end``.
+
+        They are laid end to end and cut into lanes that run side by side.
+        The state passes from window to window and starts anew with each
+        document. The last lane is filled up from the start.
+        """
+        stream = np.concatenate([[end], *documents])
+        lanes = max(1, min(LANES, len(stream) // WINDOW))
+        length = -(-(len(stream) - 1) // lanes)
+        stream = np.resize(stream, lanes * length + 1)
+        read, follow = stream[:-1].reshape(lanes, length), stream[1:].reshape(lanes, length)
+        h = np.zeros((lanes, HIDDEN), np.float32)
         for at in range(0, length, WINDOW):
-            tokens, wanted = lanes[:, at:at + WINDOW].T, follow[:, at:at + WINDOW].T
+            tokens, wanted = read[:, at:at + WINDOW].T, follow[:, at:at + WINDOW].T
             steps = []
             for token in tokens:
                 h = h * (token != end)[:, None]
-                steps.append((h, *_step(net, token, h)))
+                steps.append((h, *_step(self.net, token, h)))
                 h = steps[-1][1]
-            grads = _backward(net, tokens, wanted, steps, end)
-            updates += 1
-            rate = RATE * (1 - 0.8 * (epoch + at / length) / EPOCHS)
-            for k, g in grads.items():
-                first, second = moments[k]
-                g = np.clip(g, -1, 1)
-                first += 0.1 * (g - first)
-                second += 0.01 * (g * g - second)
-                net[k] -= rate * (first / (1 - 0.9**updates)) / (np.sqrt(second / (1 - 0.99**updates)) + 1e-6)
-    return net
+            self._update(_backward(self.net, tokens, wanted, steps, end))
+
+    def _update(self, grads: dict[str, np.ndarray]) -> None:
+        self.updates += 1
+        for k, g in grads.items():
+            first, second = self.moments[k]
+            g = np.clip(g, -1, 1)
+            first += 0.1 * (g - first)
+            second += 0.01 * (g * g - second)
+            self.net[k] -= self.rate * (first / (1 - 0.9**self.updates)) / (np.sqrt(second / (1 - 0.99**self.updates)) + 1e-6)
 
 
 def _backward(net: dict, tokens: np.ndarray, wanted: np.ndarray, steps: list, end: int) -> dict:
-    grads = {k: np.zeros_like(v) for k, v in net.items()}
-    lanes = np.arange(tokens.shape[1])
-    carried = np.zeros((len(lanes), HIDDEN), np.float32)
-    for token, target, (before, after, reset, keep, new, inner) in zip(tokens[::-1], wanted[::-1], steps[::-1]):
-        error = np.exp(after @ net["output"] + net["bias"])
-        error /= error.sum(axis=1, keepdims=True)
-        error[lanes, target] -= 1
-        error /= len(lanes)
-        grads["output"] += after.T @ error
-        grads["bias"] += error.sum(axis=0)
-        d = carried + error @ net["output"].T
+    before, after = (np.concatenate([step[i] for step in steps]) for i in (0, 1))
+    error = after @ net["output"]
+    error += net["bias"]
+    np.exp(error, out=error)
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(error)), wanted.ravel()] -= 1
+    error /= tokens.shape[1]
+    back = (error @ net["output"].T).reshape(*tokens.shape, HIDDEN)
+    added, d_states = (np.empty((*tokens.shape, 3 * HIDDEN), np.float32) for _ in range(2))
+    carried = np.zeros((tokens.shape[1], HIDDEN), np.float32)
+    for i in range(len(steps) - 1, -1, -1):
+        h, _, reset, keep, new, inner = steps[i]
+        d = carried + back[i]
         d_new = d * (1 - keep) * (1 - new * new)
-        gates = np.concatenate([d_new * inner * reset * (1 - reset),
-                                d * (before - new) * keep * (1 - keep)], axis=1)
-        d_state = np.concatenate([gates, d_new * reset], axis=1)
-        np.add.at(grads["inputs"], token, np.concatenate([gates, d_new], axis=1))
-        grads["state"] += before.T @ d_state
-        carried = (d * keep + d_state @ net["state"].T) * (token != end)[:, None]
-    return grads
+        added[i, :, :HIDDEN] = d_new * inner * reset * (1 - reset)
+        added[i, :, HIDDEN:2 * HIDDEN] = d * (h - new) * keep * (1 - keep)
+        added[i, :, 2 * HIDDEN:] = d_new
+        d_states[i] = added[i]
+        d_states[i, :, 2 * HIDDEN:] *= reset
+        carried = (d * keep + d_states[i] @ net["state"].T) * (tokens[i] != end)[:, None]
+    order = np.argsort(tokens.ravel(), kind="stable")
+    present, starts = np.unique(tokens.ravel()[order], return_index=True)
+    inputs = np.zeros_like(net["inputs"])
+    inputs[present] = np.add.reduceat(added.reshape(-1, 3 * HIDDEN)[order], starts)
+    return {"inputs": inputs, "state": before.T @ d_states.reshape(-1, 3 * HIDDEN), "output": after.T @ error,
+            "bias": error.sum(axis=0)}
 
 
 def log_likelihood(net: dict, documents: list[np.ndarray], end: int) -> np.ndarray:
