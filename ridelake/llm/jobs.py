@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.clustering import cluster_embeddings
 from ridelake.llm.common import id_remainder, tokenizer_dir
 from ridelake.llm.embeddings import embedding_duplicates
 from ridelake.llm.exact import exact_duplicates
 from ridelake.llm.extraction import extract_main_text
+from ridelake.llm.filteraudit import audit_document_filters
 from ridelake.llm.language import identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
 from ridelake.llm.minhash import near_duplicates
@@ -20,6 +22,7 @@ from ridelake.llm.packing import pack_documents
 from ridelake.llm.passages import repeated_passages
 from ridelake.llm.scoring import score_documents
 from ridelake.llm.mixing import mix_sources
+from ridelake.llm.tokencounts import token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +83,18 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte passages that occur again anywhere."""
     return repeated_passages(_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document, and whether it exceeds a window of 1024."""
+    return token_counts(_table(spark, folder, "documents"), f"{tokenizer_dir()}/byte_bpe_50k.json")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding among eight, with distances and inertia."""
+    return cluster_embeddings(_table(spark, folder, "embeddings"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove by language in every order of them."""
+    return audit_document_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
