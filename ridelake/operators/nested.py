@@ -153,14 +153,19 @@ def json_kind(value: Column) -> Column:
              .otherwise(F.lit("other")))
 
 
-def infer_json_types(records: DataFrame, record_col: str = "record") -> dict[str, str]:
+#: Type name of a key that holds numbers in some records and other text in others.
+MIXED = "mixed"
+
+
+def infer_json_types(records: DataFrame, record_col: str = "record", split_mixed: bool = False) -> dict[str, str]:
     """Spark type name of every key of the variant records (``None`` for null-only keys).
 
     One aggregate over (key, kind) pairs: numbers stay numbers (``bigint``
     when every value is a JSON integer, else ``double``); a key mixing
     numbers with numeric text becomes a number; text that always reads as
-    ``YYYY-MM-DD HH:MM:SS`` becomes a timestamp; other text stays text.
-    Only the per-key counts reach the driver.
+    ``YYYY-MM-DD HH:MM:SS`` becomes a timestamp; other text stays text. A
+    key with numbers and text that is none becomes text, or ``MIXED`` with
+    ``split_mixed``. Only the per-key counts reach the driver.
     """
     spark = records.sparkSession
     pairs = spark.sql(
@@ -188,7 +193,7 @@ def infer_json_types(records: DataFrame, record_col: str = "record") -> dict[str
         elif r["n_string"] and not n_num:
             out[r["key"]] = "timestamp_ntz" if r["n_not_ts"] == 0 else "string"
         elif r["n_string"] and r["n_not_num"]:
-            out[r["key"]] = "string"
+            out[r["key"]] = MIXED if split_mixed else "string"
         elif r["n_decimal"] == 0 and r["n_not_whole"] == 0:
             out[r["key"]] = "bigint"
         else:
@@ -218,6 +223,9 @@ def typed_json_columns(types: dict[str, str | None], record_col: str = "record",
         dtype = hints.get(name, dtype)
         if dtype is None:
             continue
+        if dtype == MIXED:
+            cols += split_mixed_types(key, record_col, name)
+            continue
         if dtype == "timestamp_ntz":
             expr = json_field(record_col, key, "string").try_cast("timestamp_ntz")
         elif dtype == "bigint":
@@ -246,14 +254,15 @@ def split_mixed_types(key: str, record_col: str = "record", name: str | None = N
 
 def normalize_json_records(records: DataFrame, load_id: str, id_parts: Sequence[str],
                            record_col: str = "record", hints: dict[str, str] | None = None,
-                           keep: Iterable[str] = ()) -> DataFrame:
+                           keep: Iterable[str] = (), split_mixed: bool = False) -> DataFrame:
     """Flat, typed, snake-cased table of variant records with load and row ids.
 
     ``id_parts`` name the columns that locate a record in its source (for
     a paged API: page and position), so ids differ between identical
-    records and repeat on a rerun.
+    records and repeat on a rerun. With ``split_mixed`` a key that holds
+    numbers and text gives two columns (see :func:`split_mixed_types`).
     """
-    types = infer_json_types(records, record_col)
+    types = infer_json_types(records, record_col, split_mixed)
     cols = typed_json_columns(types, record_col, hints)
     pos = [f"_pos_{i}" for i in range(len(id_parts))]
     typed = records.select(*keep, *cols, *[F.col(p).alias(a) for p, a in zip(id_parts, pos)])

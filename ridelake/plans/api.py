@@ -28,6 +28,7 @@ from ridelake.operators.nested import (json_array_records, json_field, json_numb
 from ridelake.operators.relational import dedupe
 from ridelake.session import new_run_dir
 from ridelake.sinks import fs
+from ridelake.sinks.evolving import VERSION, fitted, merged_schema, read_loads, write_load
 from ridelake.sources.tables import SourceTables
 
 #: Types the normalized records must get whatever the inference sees.
@@ -77,6 +78,22 @@ def api_mixed_type_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return recs.select("page", "record_index", *split_mixed_types("Tip_Amt"))
 
 
+def append_deliveries(spark: SparkSession, deliveries: Sequence[tuple[str, DataFrame]], dest: str,
+                      state: str) -> DataFrame:
+    """Append deliveries of variant records, given with their load ids, and return the whole table.
+
+    Each delivery's types come from its own records, so they may differ; a
+    field with numbers and text is kept as two columns. ``record`` holds the
+    record, ``page`` and ``record_index`` its place in the delivery.
+    """
+    for load_id, records in deliveries:
+        if not is_loaded(spark, state, load_id):
+            rows = normalize_json_records(records, load_id, ["page", "record_index"],
+                                          hints=RECORD_TYPE_HINTS, split_mixed=True)
+            load_append(rows, dest, state, load_id)
+    return committed(spark, dest, state, "_load_id")
+
+
 def normalized_records(spark: SparkSession, pages: DataFrame, load_id: str) -> DataFrame:
     """Normalized API records of one load (see :func:`normalize_json_records`)."""
     return normalize_json_records(page_records(pages), load_id, ["page", "record_index"],
@@ -98,33 +115,37 @@ def load_replace(df: DataFrame, dest: str) -> DataFrame:
     return df.sparkSession.read.parquet(dest)
 
 
-def loaded_ids(spark: SparkSession, state: str) -> DataFrame | None:
-    return spark.read.parquet(state) if fs.table_exists(spark, state) else None
+_LOADS = "_load_id string, rows bigint, _version int"
+
+
+def is_loaded(spark: SparkSession, state: str, load_id: str) -> bool:
+    """Whether a load id is recorded, which spares reading its source again."""
+    return fs.table_exists(spark, state) and not (
+        spark.read.schema(_LOADS).parquet(state).where(F.col("_load_id") == load_id).isEmpty())
 
 
 def load_append(df: DataFrame, dest: str, state: str, load_id: str) -> bool:
     """Append one load unless its load id is already recorded; True when it loaded.
 
-    The data goes to the ``_load_id`` partition of the destination (a rerun
-    after a stop replaces that partition), then the load id is recorded.
+    The data goes to a partition of its own (a rerun after a stop replaces
+    it), then the load id is recorded. The destination keeps one schema
+    that widens when a load needs it (see :mod:`ridelake.sinks.evolving`).
     """
     spark = df.sparkSession
-    done = loaded_ids(spark, state)
-    if done is not None and done.where(F.col("_load_id") == load_id).limit(1).count():
+    if is_loaded(spark, state, load_id):
         return False
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("_load_id").parquet(dest))
-    rows = spark.read.parquet(dest).where(F.col("_load_id") == load_id).count()
-    spark.createDataFrame([(load_id, rows)], "_load_id string, rows bigint") \
-         .write.mode("append").parquet(state)
+    version = write_load(df, dest, "_load_id", load_id)
+    done = spark.createDataFrame([(load_id, version)], "_load_id string, _version int")
+    rows = read_loads(spark, dest, done, "_load_id").count()
+    spark.createDataFrame([(load_id, rows, version)], _LOADS).write.mode("append").parquet(state)
     return True
 
 
 def committed(spark: SparkSession, dest: str, state: str, key: str,
               state_key: str | None = None) -> DataFrame:
-    """Destination rows of loads that recorded their state row."""
-    done = spark.read.parquet(state).select(F.col(state_key or key).alias(key)).distinct()
-    return spark.read.parquet(dest).join(done, key, "left_semi")
+    """Destination rows of loads that recorded their state row, in the destination's schema."""
+    done = spark.read.parquet(state).select(F.col(state_key or key).alias(key), VERSION)
+    return read_loads(spark, dest, done, key)
 
 
 def api_replace_load(spark: SparkSession, source_dir: str,
@@ -146,7 +167,8 @@ def api_append_load(spark: SparkSession, source_dir: str,
     run = new_run_dir(spark, "api_append_load")
     dest, state = f"{run}/trips", f"{run}/_loads"
     for load_id in load_ids:
-        load_append(normalized_records(spark, pages, load_id), dest, state, load_id)
+        if not is_loaded(spark, state, load_id):
+            load_append(normalized_records(spark, pages, load_id), dest, state, load_id)
     return (committed(spark, dest, state, "_load_id")
             .groupBy(F.col("_load_id").cast("string").alias("_load_id"))
             .agg(F.count(F.lit(1)).alias("rows")))
@@ -158,7 +180,8 @@ def api_append_load(spark: SparkSession, source_dir: str,
 
 STATE_SCHEMA = T.StructType([T.StructField("run", T.IntegerType()),
                              T.StructField("cursor", T.TimestampNTZType()),
-                             T.StructField("rows_loaded", T.LongType())])
+                             T.StructField("rows_loaded", T.LongType()),
+                             T.StructField(VERSION, T.IntegerType())])
 
 
 def stored_cursor(spark: SparkSession, state: str, initial: str):
@@ -185,22 +208,20 @@ def load_incremental(df: DataFrame, dest: str, state: str, cursor: str, initial:
     source_cols = [c for c in df.columns if not c.startswith("_")]
     batch = df.where(F.col(cursor) >= ntz_literal(last))
     batch = dedupe(batch, source_cols, [F.col("_id").asc()])
-    if fs.table_exists(spark, dest):
+    if fs.table_exists(spark, state):
         boundary = committed(spark, dest, state, "_run", "run").where(F.col(cursor) == ntz_literal(last))
-        boundary = boundary.select(*[F.col(c).alias(f"_b_{c}") for c in source_cols])
-        cond = reduce(lambda a, b: a & b,
-                      [batch[c].eqNullSafe(boundary[f"_b_{c}"]) for c in source_cols])
+        # Both sides in one schema, so that a value equals itself after its column was widened.
+        both = merged_schema(boundary.drop("_run").schema, batch.schema)
+        batch, boundary = fitted(batch, both), fitted(boundary, both)
+        fields = [c for c in both.names if not c.startswith("_")]
+        boundary = boundary.select(*[F.col(c).alias(f"_b_{c}") for c in fields])
+        cond = reduce(lambda a, b: a & b, [batch[c].eqNullSafe(boundary[f"_b_{c}"]) for c in fields])
         batch = batch.join(boundary, cond, "left_anti")
-    (batch.withColumn("_run", F.lit(run)).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("_run").parquet(dest))
-    written = (spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("_run", T.IntegerType())]))
-               .parquet(dest).where(F.col("_run") == run))
+    version = write_load(batch, dest, "_run", run)
+    written = read_loads(spark, dest, spark.createDataFrame([(run, version)], "_run int, _version int"), "_run")
     rows, newest = written.agg(F.count(F.lit(1)), F.max(cursor)).collect()[0]
-    if not rows:
-        # An empty file carries the columns, so that a destination without rows can be read.
-        spark.createDataFrame([], batch.schema).write.mode("overwrite").parquet(f"{dest}/_run={run}")
     new_cursor = max(last, newest) if newest is not None else last
-    spark.createDataFrame([(run, new_cursor, int(rows))], STATE_SCHEMA).write.mode("append").parquet(state)
+    spark.createDataFrame([(run, new_cursor, int(rows), version)], STATE_SCHEMA).write.mode("append").parquet(state)
     return int(rows)
 
 
@@ -227,7 +248,7 @@ def api_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def api_load_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """The state table of the cursor load: cursor and rows loaded per run."""
     _, state = run_incremental_api_load(spark, source_dir, job="api_load_state")
-    return spark.read.schema(STATE_SCHEMA).parquet(state)
+    return spark.read.schema(STATE_SCHEMA).parquet(state).drop(VERSION)
 
 
 def earliest_loaded_dropoff(spark: SparkSession, source_dir: str) -> DataFrame:

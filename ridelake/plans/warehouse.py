@@ -82,26 +82,35 @@ YELLOW = StagingSpec("yellow_trips_staging", "Yellow", "tpep_pickup_datetime", "
                      constants={"trip_type": (1, T.LongType()), "ehail_fee": (0, MONEY)})
 
 
-def stage_trips(raw: DataFrame, spec: StagingSpec) -> DataFrame:
-    """Stage raw trips of one service (see the module docstring)."""
+def surviving_trips(raw: DataFrame, spec: StagingSpec) -> DataFrame:
+    """The raw trips that staging keeps, with their raw columns.
+
+    The survivor of a key is the least row under a total order, so the
+    survivors of survivors and new rows are those of all rows together.
+    """
     types = {f.name: f.dataType for f in raw.schema.fields}
     pickup = to_ts(spec.pickup, types[spec.pickup])
     kept = raw.where(F.col("VendorID").isNotNull()).withColumn("_pickup_ts", pickup)
-    survivors = dedupe(kept, ["VendorID", "_pickup_ts"],
-                       sort_keys(raw, DEDUPE_ORDER))
+    return dedupe(kept, ["VendorID", "_pickup_ts"], sort_keys(raw, DEDUPE_ORDER)).drop("_pickup_ts")
+
+
+def typed_trips(survivors: DataFrame, spec: StagingSpec) -> DataFrame:
+    """Staged columns of raw trips that survived (see :func:`surviving_trips`)."""
+    types = {f.name: f.dataType for f in survivors.schema.fields}
 
     def whole(name: str):
         return whole_number(name, types[name])
 
+    pickup = to_ts(spec.pickup, types[spec.pickup])
     vendor = whole("VendorID")
     code = F.coalesce(whole("payment_type"), F.lit(0).cast("bigint"))
     cols = {
-        "tripid": surrogate_key(vendor, time_text("_pickup_ts")),
+        "tripid": surrogate_key(vendor, time_text(pickup)),
         "vendorid": vendor,
         "ratecodeid": whole("RatecodeID"),
         "pickup_locationid": whole("PULocationID"),
         "dropoff_locationid": whole("DOLocationID"),
-        "pickup_datetime": F.col("_pickup_ts"),
+        "pickup_datetime": pickup,
         "dropoff_datetime": to_ts(spec.dropoff, types[spec.dropoff]),
         "store_and_fwd_flag": F.col("store_and_fwd_flag"),
         "passenger_count": whole("passenger_count"),
@@ -115,6 +124,11 @@ def stage_trips(raw: DataFrame, spec: StagingSpec) -> DataFrame:
     return survivors.select(*[expr.alias(name) for name, expr in cols.items()])
 
 
+def stage_trips(raw: DataFrame, spec: StagingSpec) -> DataFrame:
+    """Stage raw trips of one service (see the module docstring)."""
+    return typed_trips(surviving_trips(raw, spec), spec)
+
+
 def load_zone_seed(seed: DataFrame) -> DataFrame:
     """Typed zones: the id as a whole number, names copied byte for byte."""
     types = {f.name: f.dataType for f in seed.schema.fields}

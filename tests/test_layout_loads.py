@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.plans import api, layout, rides
 from ridelake.plans.sql import reference_sql
+from ridelake.sinks.evolving import write_load
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
 
 QUERIES = {
@@ -165,8 +166,7 @@ def test_append_load_recovers_from_a_stop_before_its_state_row(spark, sf001, tmp
     n = first.count()
     # a load that wrote its data but stopped before recording its state row
     partial = api.normalized_records(spark, pages, "load_2").limit(10)
-    (partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_load_id").parquet(dest))
+    write_load(partial, dest, "_load_id", "load_2")
     seen = {r["_load_id"]: r["count"] for r in
             api.committed(spark, dest, state, "_load_id").groupBy("_load_id").count().collect()}
     assert seen == {"load_1": n}
