@@ -60,6 +60,12 @@ def yellow_day_partitioned_table(spark: SparkSession, source_dir: str) -> DataFr
     return table.select(*DAY_PARTITIONED_COLUMNS)
 
 
+def time_grain_partitioned_tables(spark: SparkSession, source_dir: str, limit: int = 4000) -> DataFrame:
+    """Partition yellow trips by pickup hour, day, month and year, refusing grains of too many partitions."""
+    path = new_run_dir(spark, "time_grain_partitioned_tables")
+    return tables.write_time_grains(SourceTables(spark, source_dir).yellow, path, "tpep_pickup_datetime", limit)
+
+
 def yellow_partitioned_clustered_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy yellow trips partitioned by dropoff date and clustered by vendor."""
     dest = f"{new_run_dir(spark, 'yellow_partitioned_clustered_table')}/yellow_by_dropoff_date"

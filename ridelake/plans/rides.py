@@ -4,7 +4,8 @@ a current-state table, version history, keyed inserts and schema evolution.
 Each ride (``record_hash``) arrives as one or more versions. The winning
 version has the greatest ``updated_at``; ties go to the greater
 ``batch_id``, then ``payment_status`` ascending with NULL last, then the
-shorter passenger list, then the remaining fields. The rule is a total
+shorter passenger list, then the list that comes first entry by entry, then
+the remaining fields. The rule is a total
 order, so merging batches in any order, in any grouping, or twice gives
 the same table: late versions never replace newer ones and reruns are
 idempotent.
@@ -16,7 +17,9 @@ a huge number of versions shrinks to one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import epoch_micros, to_ts
@@ -94,6 +97,7 @@ def version_order(df: DataFrame) -> list[Column]:
         F.col("payment_status").isNull().alias("_o3"),
         F.col("payment_status").alias("_o4"),
         list_length("passengers").alias("_o5"),
+        passengers_order().alias("_o6"),
     ]
 
 
@@ -102,6 +106,13 @@ PAYLOAD_ORDER = ("batch_id", "vendor_name", "time", "coordinates", "passengers",
                  "payment_status", "updated_at")
 
 
+def passengers_order() -> Column:
+    """The passengers in a form that compares entry by entry on name, then rating, NULL last."""
+    return F.transform(F.coalesce("passengers", F.array()), lambda p: F.struct(
+        p["name"].isNull().alias("no_name"), p["name"].alias("name"),
+        p["rating"].isNull().alias("no_rating"), p["rating"].alias("rating")))
+
+
 def winner_key(df: DataFrame) -> Column:
     """Struct whose minimum per ride is the winning version.
 
@@ -120,16 +131,33 @@ def latest_versions(df: DataFrame, key: str = KEY) -> DataFrame:
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-#: Hash buckets of the current-state table; a merge rewrites only the buckets it touches.
-MERGE_BUCKETS = 16
+#: Stored bytes that a bucket of the current-state table should hold, and the fewest buckets.
+BUCKET_BYTES = 256 * 1024 * 1024
+LEAST_BUCKETS = 16
 
 
-def key_bucket(key: str = KEY, buckets: int = MERGE_BUCKETS) -> Column:
+def key_bucket(key: str = KEY, buckets: int = LEAST_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def bucket_count(spark: SparkSession, target: str) -> int:
+    """Hash buckets of the current-state table, 0 without one; the number is part of its folders' names.
+
+    The child table is written last, so its success mark stands for both.
+    """
+    name = "rides__passengers-"
+    folders = fs.list_dirs(spark, target) if fs.path_exists(spark, target) else []
+    return max((int(f.removeprefix(name)) for path, f in folders
+                if f.startswith(name) and fs.path_exists(spark, f"{path}/_SUCCESS")), default=0)
+
+
+def current_state(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of every ride in the table at ``target``."""
+    return spark.read.parquet(f"{target}/rides-{bucket_count(spark, target)}")
+
+
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame,
-                key: str = KEY, buckets: int = MERGE_BUCKETS) -> DataFrame:
+                key: str = KEY, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Merge a batch of versions into the current-state table at ``target``.
 
     The table is partitioned into hash buckets of the key. Only the
@@ -141,30 +169,49 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame,
     against a large table costs the batch plus its buckets, not the whole
     table. The passengers of the winners replace those of the
     same buckets in a child table (:func:`merged_passengers`).
+
+    When the buckets have outgrown ``bucket_bytes`` by four times, the merge
+    deals the whole table to more buckets in a new folder. Buckets thus keep
+    their size while the table grows, and the older folder stays until its
+    owner removes it. A first batch without rows gives an empty table.
     """
-    rides_path = f"{target}/rides"
-    batch = batch.select(*[c for c in batch.columns if c != "_bucket"]).withColumn(
-        "_bucket", key_bucket(key, buckets))
+    buckets = bucket_count(spark, target)
+    current = current_state(spark, target) if buckets else None
+    batch = batch.drop("_bucket")
+    stored = fs.total_size(spark, f"{target}/rides-{buckets}") if buckets else 0
+    new = stored >= 4 * buckets * bucket_bytes
+    if new:
+        if current is not None:
+            batch = current.select(*batch.columns).unionByName(batch)
+        buckets = max(LEAST_BUCKETS, 2 ** math.ceil(math.log2(max(1, stored / bucket_bytes))))
+    batch = batch.withColumn("_bucket", key_bucket(key, buckets))
     touched = [r[0] for r in batch.select("_bucket").distinct().collect()]
-    if fs.table_exists(spark, rides_path):
-        current = spark.read.parquet(rides_path).where(F.col("_bucket").isin(touched))
-        batch = current.select(*batch.columns).unionByName(batch)
+    if not new:
+        batch = current.where(F.col("_bucket").isin(touched)).select(*batch.columns).unionByName(batch)
+
+    def write(rows: DataFrame, path: str) -> None:
+        (rows.hint("rebalance", "_bucket").write.mode("overwrite")
+             .option("partitionOverwriteMode", "static" if new else "dynamic").partitionBy("_bucket").parquet(path))
+
+    rides_path = f"{target}/rides-{buckets}"
     winners = latest_versions(batch, key)
-    (winners.hint("rebalance", "_bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(rides_path))
+    write(winners, rides_path)
+    if new and not touched:
+        # A file without rows carries the columns, so that the table can be read.
+        winners.drop("_bucket").limit(0).write.parquet(f"{rides_path}/_bucket=0")
     current = spark.read.parquet(rides_path)
     children = (current_children(current.where(F.col("_bucket").isin(touched)), key)
                 .withColumn("_bucket", key_bucket("_parent_id", buckets)))
     # One empty row for each bucket, so that a bucket left without passengers is replaced too.
-    marks = spark.createDataFrame([(b,) for b in touched], "_bucket int")
-    (children.unionByName(marks, allowMissingColumns=True).hint("rebalance", "_bucket").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(f"{target}/rides__passengers"))
+    marks = spark.createDataFrame([(b,) for b in touched or [0]], "_bucket int")
+    write(children.unionByName(marks, allowMissingColumns=True), f"{target}/rides__passengers-{buckets}")
     return current
 
 
 def merged_passengers(spark: SparkSession, target: str) -> DataFrame:
     """The stored passengers of all current versions in the table at ``target``."""
-    return spark.read.parquet(f"{target}/rides__passengers").where("_list_idx IS NOT NULL").drop("_bucket")
+    children = f"{target}/rides__passengers-{bucket_count(spark, target)}"
+    return spark.read.parquet(children).where("_list_idx IS NOT NULL").drop("_bucket")
 
 
 def current_children(current: DataFrame, key: str = KEY) -> DataFrame:
@@ -187,6 +234,45 @@ def ride_merge_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_state_view(current)
 
 
+def ride_merge_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passengers of every ride's current version, as the merge keeps them in the child table."""
+    target = f"{new_run_dir(spark, 'ride_merge_passengers')}/current"
+    merge_batch(spark, target, SourceTables(spark, source_dir).ride_updates)
+    return merged_passengers(spark, target).select(
+        F.col("_parent_id").alias(KEY), "_list_idx", "name", "rating")
+
+
+# ---------------------------------------------------------------------------
+# Periods of a status
+# ---------------------------------------------------------------------------
+
+def status_periods(updates: DataFrame, key: str = KEY) -> DataFrame:
+    """The periods in which a ride held a payment status, as a slowly changing dimension.
+
+    Of versions made at the same time the one of the last batch counts,
+    then the status that comes first, NULL last. Neighbours with the same
+    status, NULL included, are one period. It lasts until the next one
+    starts; the last one has no end. So periods leave no gaps and never
+    overlap, and neither redeliveries nor late arrival change them.
+
+    Versions are reduced to one for each time before the windows, in which
+    Spark sorts a ride's times on disk if they don't fit in memory.
+    """
+    best = F.min(F.struct((-F.col("batch_id")).alias("late"), F.col("payment_status").isNull().alias("none"),
+                          F.col("payment_status")))
+    order = Window.partitionBy(key).orderBy("valid_from")
+    moments = updates.groupBy(key, F.col("updated_at").alias("valid_from")).agg(best["payment_status"].alias("payment_status"))
+    starts = moments.withColumn("first", F.lag(F.lit(False), 1, True).over(order)).withColumn(
+        "same", F.col("payment_status").eqNullSafe(F.lag("payment_status").over(order)))
+    return (starts.where("first OR NOT same")
+            .select(key, "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "payment_status"))
+
+
+def ride_status_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment status of each ride and the period it held."""
+    return status_periods(SourceTables(spark, source_dir).ride_updates)
+
+
 # ---------------------------------------------------------------------------
 # History of versions
 # ---------------------------------------------------------------------------

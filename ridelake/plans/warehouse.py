@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +182,21 @@ def revenue_mart(fact: DataFrame) -> DataFrame:
                      .alias("avg_monthly_trip_distance")))
 
 
+def quarterly_growth(fact: DataFrame) -> DataFrame:
+    """Revenue per service and quarter, and its growth over the same quarter of the year before.
+
+    The window takes exactly the quarter four back. Where that quarter has
+    no trips the growth is NULL; an older one never stands in for it.
+    """
+    start = F.trunc(F.to_date("pickup_datetime"), "quarter")
+    totals = fact.groupBy("service_type", start.alias("quarter")).agg(F.sum("total_amount").cast(MONEY).alias("revenue"))
+    number = F.year("quarter") * 4 + F.quarter("quarter")
+    year_before = Window.partitionBy("service_type").orderBy(number).rangeBetween(-4, -4)
+    before = F.col("revenue_year_before")
+    return (totals.withColumn("revenue_year_before", F.max("revenue").over(year_before))
+            .withColumn("growth", F.when(before != 0, (F.col("revenue") - before).cast("double") / before.cast("double"))))
+
+
 def cap_for_test_run(staged: DataFrame, rows: int = 100) -> DataFrame:
     """The ``rows`` staged trips with the smallest trip keys (a test-run build)."""
     return staged.orderBy(F.col("tripid").asc_nulls_last()).limit(rows)
@@ -399,6 +414,11 @@ def monthly_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return _warehouse(spark, source_dir, "monthly_zone_revenue").mart()
 
 
+def quarterly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarterly revenue per service with its growth over a year."""
+    return quarterly_growth(_warehouse(spark, source_dir, "quarterly_revenue_growth").fact())
+
+
 def warehouse_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eleven declared data tests with failure counts and severity."""
     return _warehouse(spark, source_dir, "warehouse_data_tests").data_tests()

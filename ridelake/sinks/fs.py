@@ -29,6 +29,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return len(fs.listStatus(hpath)) > 0
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """Bytes stored below a folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     fs, hpath = _fs_and_path(spark, path)

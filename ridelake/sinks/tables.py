@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.functions import to_day
+from ridelake.functions import time_text, to_day
 from ridelake.sinks import fs
 
 #: Rows per output file; bounds file size when one partition is large.
@@ -149,6 +149,36 @@ def write_day_partitioned(df: DataFrame, path: str, ts_col: str, partition_col:
     return write_partitioned(df, path, partition_col, to_day(ts_col), read_back=read_back)
 
 
+#: Characters of ``YYYY-MM-DD HH`` that name a time's partition, by grain.
+TIME_GRAINS = {"hour": 13, "day": 10, "month": 7, "year": 4}
+
+
+def write_time_grains(df: DataFrame, path: str, ts_col: str, limit: int = 4000,
+                      grains: Sequence[str] = tuple(TIME_GRAINS)) -> DataFrame:
+    """Write ``df`` once for each grain, partitioned by that part of ``ts_col``, under ``path/<grain>``.
+
+    Partitions are counted first, in one pass for all grains. A grain with
+    more than ``limit`` is refused and nothing is written for it: very many
+    small partitions make a table slow to list and to read. Returns a row
+    for each grain: ``partitions``, ``largest_partition_rows`` and the
+    ``status`` ``written`` or ``refused``.
+    """
+    finest = max(TIME_GRAINS[g] for g in grains)
+    counts = df.groupBy(F.substring(time_text(ts_col), 1, finest).alias("time")).agg(F.count(F.lit(1)).alias("rows"))
+    by_grain = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.substring("time", 1, TIME_GRAINS[g]).alias("part"))
+                                   for g in grains])).alias("x")
+    status = F.when(F.col("partitions") > limit, "refused").otherwise("written")
+    report = (counts.select(by_grain, "rows").groupBy("x.grain", "x.part").agg(F.sum("rows").alias("rows"))
+              .groupBy("grain").agg(F.count(F.lit(1)).alias("partitions"), F.max("rows").alias("largest_partition_rows"))
+              .withColumn("status", status)).collect()
+    for row in report:
+        if row["status"] == "written":
+            part = F.substring(time_text(ts_col), 1, TIME_GRAINS[row["grain"]])
+            write_partitioned(df, f"{path}/{row['grain']}", f"{ts_col}_{row['grain']}", part, read_back=False)
+    return df.sparkSession.createDataFrame(
+        report, "grain string, partitions bigint, largest_partition_rows bigint, status string")
+
+
 def write_clustered(df: DataFrame, path: str, ts_col: str, partition_col: str,
                     cluster_by: Sequence[str], read_back: bool = True) -> DataFrame | None:
     """Partition on the date of ``ts_col`` and sort each file by ``cluster_by``, NULL first."""

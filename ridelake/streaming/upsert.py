@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ridelake.plans.rides import merge_batch
+from ridelake.plans.rides import current_state, merge_batch
 
 
 def upsert_stream(spark: SparkSession, landing: str, schema: T.StructType, target: str,
@@ -29,4 +29,4 @@ def upsert_stream(spark: SparkSession, landing: str, schema: T.StructType, targe
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(f"{target}/rides")
+    return current_state(spark, target)

@@ -60,7 +60,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, sf001, tmp_path):
 
     def files():
         out = {}
-        for root, _, names in os.walk(f"{target}/rides"):
+        for root, _, names in os.walk(f"{target}/rides-{rides.LEAST_BUCKETS}"):
             for n in names:
                 if n.endswith(".parquet"):
                     out[os.path.basename(root)] = out.get(os.path.basename(root), set()) | {n}

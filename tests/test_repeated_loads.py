@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
+import os
 
 import pytest
 
 from ridelake.plans.api import load_incremental
 from ridelake.plans.layout import export_files, read_export
 from ridelake.sources.api import read_paginated
-from ridelake.sources.landing import land_files
+from ridelake.sources.landing import CHUNK_BYTES, land_files
 
 
 def test_first_load_below_the_cursor_leaves_the_initial_value(spark, tmp_path):
@@ -43,7 +45,21 @@ def test_csv_export_keeps_spaces_and_empty_text(spark, tmp_path):
     assert [r["v"] for r in read_export(spark, path, "csv", df.schema).orderBy("id").collect()] == values
 
 
-def test_landing_refuses_stores_it_cannot_write(spark):
-    manifest = spark.createDataFrame([("a", "file:///a")], "file_name string, url string")
-    with pytest.raises(ValueError, match="file-system client"):
-        land_files(manifest, "hdfs://shared/landed")
+def test_landing_keeps_only_verified_copies(spark, tmp_path):
+    server, store = tmp_path / "server", tmp_path / "store"
+    server.mkdir()
+    (server / "large.csv").write_bytes(b"x" * (CHUNK_BYTES + 5))
+    (server / "cut.parquet").write_bytes(b"PAR1 cut short")
+    (server / "plain.csv.gz").write_bytes(b"not packed")
+    (server / "good.csv.gz").write_bytes(gzip.compress(b"a,b"))
+    names = [*os.listdir(server), "missing.csv"]
+    manifest = spark.createDataFrame([(n, f"file://{server}/{n}") for n in names] + [("odd", "nowhere://x/odd")],
+                                     "file_name string, url string")
+    for _ in range(2):
+        found = {r["file_name"]: r for r in land_files(manifest, f"file://{store}", 2, 0.0).collect()}
+        assert {n: (r["status"], r["attempts"], r["bytes"]) for n, r in found.items()} == {
+            "large.csv": ("stored", 1, CHUNK_BYTES + 5), "good.csv.gz": ("stored", 1, (server / "good.csv.gz").stat().st_size),
+            "cut.parquet": ("failed", 2, None), "plain.csv.gz": ("failed", 2, None), "missing.csv": ("failed", 2, None),
+            "odd": ("failed", 2, None)}
+        assert sorted(os.listdir(store)) == ["good.csv.gz", "large.csv"]
+        assert (store / "large.csv").read_bytes() == (server / "large.csv").read_bytes()

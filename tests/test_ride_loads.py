@@ -85,3 +85,35 @@ def test_stored_counts_stay_until_refreshed(spark, tmp_path):
     assert counts("one", False) == [(1, 1)]
     assert counts("two", False) == [(1, 1)]
     assert counts("two", True) == [(1, 2), (2, 1)]
+
+
+def test_merge_deals_a_grown_table_to_more_buckets(spark, tmp_path):
+    target = str(tmp_path)
+    current = rides.merge_batch(spark, target, versions(spark).limit(0))
+    assert current.count() == 0 and passengers(spark, target) == []
+    for micros in range(3):
+        batch = versions(spark, *[(micros, f"r{i}", micros, [f"n{micros}"] * (i % 2)) for i in range(40)])
+        current = rides.merge_batch(spark, target, batch, bucket_bytes=900)
+        assert sorted((r["record_hash"], r["batch_id"]) for r in current.collect()) == sorted((f"r{i}", micros) for i in range(40))
+        assert passengers(spark, target) == sorted((f"r{i}", f"n{micros}") for i in range(1, 40, 2))
+    assert rides.bucket_count(spark, target) > rides.LEAST_BUCKETS
+
+
+def test_equal_versions_are_told_apart_by_their_passengers(spark, tmp_path):
+    lists = [["Bo", "Al"], ["Bo", None], ["Al", "Cy"], ["Al", "Bo"]]
+    for n, order in enumerate((lists, lists[::-1])):
+        target = f"{tmp_path}/{n}"
+        for names in order:
+            rides.merge_batch(spark, target, versions(spark, (1, "a", 0, names)))
+        assert passengers(spark, target) == [("a", "Al"), ("a", "Bo")]
+
+
+def test_status_periods_join_equal_neighbours(spark):
+    at = lambda hour: dt.datetime(2009, 6, 1, hour)
+    rows = [(1, "a", 1, "booked"), (1, "a", 2, "booked"), (1, "a", 2, "booked"), (4, "a", 3, "paid"), (3, "a", 3, "booked"),
+            (2, "a", 4, None), (2, "a", 5, None), (9, "a", 6, "paid"), (1, "b", 9, None), (1, "b", 9, "paid"), (1, "c", 0, None)]
+    updates = spark.createDataFrame([(b, r, at(h), s) for b, r, h, s in rows],
+                                    "batch_id long, record_hash string, updated_at timestamp_ntz, payment_status string")
+    found = [tuple(r) for r in rides.status_periods(updates.repartition(4)).orderBy("record_hash", "valid_from").collect()]
+    assert found == [("a", at(1), at(3), "booked"), ("a", at(3), at(4), "paid"), ("a", at(4), at(6), None),
+                     ("a", at(6), None, "paid"), ("b", at(9), None, "paid"), ("c", at(0), None, None)]
