@@ -69,7 +69,7 @@ def _with_times(rows: DataFrame) -> DataFrame:
     if not texts:
         return rows
     quoted = {name: F.col("`" + name.replace("`", "``") + "`") for name in texts}
-    counts = rows.agg(*[F.struct(F.count(c), F.count_if(~c.rlike(TIMESTAMP_TEXT) | to_ts(c).isNull()))
+    counts = rows.agg(*[F.struct(F.count(c), F.count_if(c.isNotNull() & (~c.rlike(TIMESTAMP_TEXT) | to_ts(c).isNull())))
                         for c in quoted.values()]).collect()[0]
     return rows.withColumns({name: to_ts(c) for (name, c), (n, other) in zip(quoted.items(), counts) if n and not other})
 

@@ -32,7 +32,7 @@ def test_tables_equal_a_plain_walk(spark, tmp_path):
     rng = random.Random(6)
 
     def stop():
-        return {"zone": rng.choice(["5", "Astoria", None]), "at": "2020-01-02 03:04:05", "fees": rng.choice([None, [], [1, 2.5]]),
+        return {"zone": rng.choice(["5", "Astoria", None]), "at": rng.choice(["2020-01-02 03:04:05", None]), "fees": rng.choice([None, [], [1, 2.5]]),
                 "place": rng.choice([None, {"lon": rng.random(), "tags": [{"t": "a"}, {"t": None}]}])}
     records = [{"id": i, "never": None, "trip": {"stops": [stop() for _ in range(rng.randint(0, 3))]}} for i in range(60)]
     df = spark.createDataFrame([(json.dumps(r),) for r in records] + [(None,)], "body string").repartition(5)
