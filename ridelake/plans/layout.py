@@ -1,8 +1,9 @@
 """Table layout jobs: partitioned and clustered copies, pruned reads, range
 and ingestion-time partitions, table maintenance, exports and backfills.
 
-The copies are written with the writers of :mod:`ridelake.sinks.tables`
-into a fresh run folder, then read back. Reads that name a date range
+The copies are written with the writers of :mod:`ridelake.sinks.tables`.
+Jobs that only read a layout share one that is kept (:func:`kept_layout`).
+Reads that name a date range
 filter on the partition column, so Spark lists and opens only the
 partition folders in range (``PartitionFilters`` in the plan), and on
 the timestamp itself, which is pushed into the Parquet reader.
@@ -10,6 +11,7 @@ the timestamp itself, which is pushed into the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions import to_ts, whole_number
-from ridelake.session import new_run_dir
-from ridelake.sinks import tables
+from ridelake.session import new_run_dir, shared_dir
+from ridelake.sinks import fs, tables
+from ridelake.sources.catalog import landed_files
 from ridelake.sources.files import month_manifest
-from ridelake.sources.tables import SourceTables
+from ridelake.sources.tables import YELLOW, SourceTables
 
 #: Columns shown from the pickup-date partitioned copy.
 DAY_PARTITIONED_COLUMNS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
@@ -53,6 +56,34 @@ def build_dropoff_clustered(spark: SparkSession, yellow: DataFrame, dest: str,
     return _with_date(out, "dropoff_date") if read_back else None
 
 
+def _by_pickup_date_and_vendor(spark: SparkSession, yellow: DataFrame, dest: str, read_back: bool = False) -> None:
+    tables.write_clustered(yellow, dest, "tpep_pickup_datetime", "pickup_date", ["VendorID"], read_back=read_back)
+
+
+#: How each kept layout of the yellow trips is built.
+LAYOUTS = {"yellow_by_pickup_date": build_day_partitioned, "yellow_by_dropoff_date": build_dropoff_clustered,
+           "yellow_by_pickup_date_vendor": _by_pickup_date_and_vendor}
+
+
+def kept_layout(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Path of a layout of the yellow trips, built once and read by all later jobs.
+
+    It is built anew when the source's files have changed. A layout counts
+    once it is complete and noted, so a job that stops halfway or two that
+    build at once do no harm.
+    """
+    source = SourceTables(spark, source_dir)
+    files = landed_files(spark, source.path(YELLOW))
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("filename", "size", "changed_at"))).collect()[0]
+    key = hashlib.md5(repr((source.folder, *state)).encode()).hexdigest()
+    notes = f"{shared_dir(spark)}/ridelake/layouts/{name}-{key}"
+    if not fs.table_exists(spark, notes):
+        built = f"{new_run_dir(spark, name)}/{name}"
+        LAYOUTS[name](spark, source.yellow, built, read_back=False)
+        spark.createDataFrame([(built,)], "path string").write.mode("append").parquet(notes)
+    return spark.read.schema("path string").parquet(notes).agg(F.min("path")).collect()[0][0]
+
+
 def yellow_day_partitioned_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy yellow trips into a table partitioned by pickup date and read it back."""
     dest = f"{new_run_dir(spark, 'yellow_day_partitioned_table')}/yellow_by_pickup_date"
@@ -76,16 +107,14 @@ def yellow_partitioned_clustered_table(spark: SparkSession, source_dir: str) ->
 def partition_pruned_distinct_vendors(spark: SparkSession, source_dir: str,
                                       lo: str = "2019-06-01", hi: str = "2019-06-30") -> DataFrame:
     """Distinct vendors with pickups in ``[lo, hi]``, reading only partitions in range."""
-    dest = f"{new_run_dir(spark, 'partition_pruned_distinct_vendors')}/yellow_by_pickup_date"
-    build_day_partitioned(spark, SourceTables(spark, source_dir).yellow, dest, read_back=False)
+    dest = kept_layout(spark, source_dir, "yellow_by_pickup_date")
     rows = tables.read_date_range(spark, dest, "pickup_date", "tpep_pickup_datetime", lo, hi)
     return rows.select("VendorID").distinct()
 
 
 def partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per pickup-date partition, largest first."""
-    dest = f"{new_run_dir(spark, 'partition_row_counts')}/yellow_by_pickup_date"
-    table = build_day_partitioned(spark, SourceTables(spark, source_dir).yellow, dest)
+    table = _with_date(spark.read.parquet(kept_layout(spark, source_dir, "yellow_by_pickup_date")), "pickup_date")
     return tables.partition_stats(table, "pickup_date")
 
 
@@ -94,9 +123,7 @@ def clustered_vendor_count(spark: SparkSession, source_dir: str, vendor: int = 1
     """One vendor's trips over a pickup date range on a pickup-date partitioned,
     vendor-clustered copy: partitions out of range are never listed, and the
     vendor filter skips row groups whose vendor range excludes it."""
-    dest = f"{new_run_dir(spark, 'clustered_vendor_count')}/yellow_by_pickup_date_vendor"
-    tables.write_clustered(SourceTables(spark, source_dir).yellow, dest,
-                           "tpep_pickup_datetime", "pickup_date", ["VendorID"], read_back=False)
+    dest = kept_layout(spark, source_dir, "yellow_by_pickup_date_vendor")
     rows = tables.read_date_range(spark, dest, "pickup_date", "tpep_pickup_datetime", lo, hi)
     return rows.where(F.col("VendorID") == vendor).agg(F.count(F.lit(1)).alias("trips"))
 
@@ -104,8 +131,7 @@ def clustered_vendor_count(spark: SparkSession, source_dir: str, vendor: int = 1
 def dropoff_month_vendor_scan(spark: SparkSession, source_dir: str, lo: str = "2019-01-01",
                               hi: str = "2019-01-31") -> DataFrame:
     """Dropoff time and vendor of trips dropped off in ``[lo, hi]``: two columns, pruned partitions."""
-    dest = f"{new_run_dir(spark, 'dropoff_month_vendor_scan')}/yellow_by_dropoff_date"
-    build_dropoff_clustered(spark, SourceTables(spark, source_dir).yellow, dest, read_back=False)
+    dest = kept_layout(spark, source_dir, "yellow_by_dropoff_date")
     rows = tables.read_date_range(spark, dest, "dropoff_date", "tpep_dropoff_datetime", lo, hi)
     return rows.select("tpep_dropoff_datetime", "VendorID")
 
@@ -161,9 +187,11 @@ def table_truncate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 #: Text layout of zone-less timestamps in CSV and JSON exports (microseconds kept).
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-#: Keep outer spaces in CSV exports, and tell null from empty text.
-EXPORT_CSV = {"header": "true", "timestampNTZFormat": EXPORT_TIME_FORMAT, "nullValue": "\\N",
+#: Keep outer spaces, line ends, quotes and backslashes in CSV exports. Null is nothing, empty text is "".
+EXPORT_CSV = {"header": "true", "timestampNTZFormat": EXPORT_TIME_FORMAT, "nullValue": "", "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: A character without meaning that stands for "" while reading, which Spark would take for null.
+_EMPTY = "\ue000"
 
 
 def export_files(df: DataFrame, folder: str, fmt: str) -> str:
@@ -186,7 +214,9 @@ def read_export(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.options(**EXPORT_CSV).option("mode", "FAILFAST").csv(path)
+        rows = reader.options(**EXPORT_CSV, emptyValue=_EMPTY, multiLine=True).option("mode", "FAILFAST").csv(path)
+        texts = [f.name for f in schema.fields if f.dataType == T.StringType()]
+        return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
     return reader.option("timestampNTZFormat", EXPORT_TIME_FORMAT).option("mode", "FAILFAST").json(path)
 
 
@@ -323,7 +353,9 @@ def backfill(spark: SparkSession, raw_by_service: dict[str, DataFrame], target:
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     rows = None
     for service, raw in raw_by_service.items():
-        part = to_backfill_rows(raw, service).where(F.col("month").between(lo, hi))
+        # File names sort by month: this range reaches the scan, which the month taken from the name does not.
+        named = F.col("filename").between(f"{service}_tripdata_{start[:7]}", f"{service}_tripdata_{end[:7]}~")
+        part = to_backfill_rows(raw.where(named), service).where(F.col("month").between(lo, hi))
         rows = part if rows is None else rows.unionByName(part)
     (rows.hint("rebalance", "service", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")

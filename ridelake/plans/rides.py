@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import epoch_micros, to_ts
-from ridelake.operators.nested import add_load_ids, flatten, unnest, with_source_position
+from ridelake.operators.nested import add_load_ids, extract_paths, flatten, unnest, with_source_position
 from ridelake.session import new_run_dir
 from ridelake.sinks import fs, tables
 from ridelake.sources.tables import SourceTables
@@ -80,6 +80,18 @@ def ride_passengers_table(spark: SparkSession, source_dir: str, load_id: str = "
     return out["rides__passengers"].select("name", "rating", "_parent_id", "_list_idx", "_id")
 
 
+#: Paths of a ride record that tell where and when it started.
+START_PATHS = {"record_hash": "record_hash", "lon": "coordinates.start.lon", "lat": "coordinates.start.lat"}
+
+
+def ride_pickup_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides that start in each cell of a hundredth of a degree; a ride's versions count once."""
+    starts = extract_paths(SourceTables(spark, source_dir).ride_updates, START_PATHS)
+    cell = [F.floor(F.col(c) * 100).alias(f"{c}_cell") for c in ("lon", "lat")]
+    return (starts.where("lon IS NOT NULL AND lat IS NOT NULL").select("record_hash", *cell).distinct()
+            .groupBy("lon_cell", "lat_cell").agg(F.count(F.lit(1)).alias("rides")))
+
+
 # ---------------------------------------------------------------------------
 # Merge into the current state
 # ---------------------------------------------------------------------------

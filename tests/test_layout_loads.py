@@ -196,3 +196,18 @@ def test_recluster_sorts_chosen_partitions_only(spark, tmp_path):
     assert len(files) == 1 and values == [None, 1, 1, 2, 2]
     assert sorted(glob.glob(f"{path}/dropoff_date=2020-01-02/*.parquet")) == untouched
     assert all(os.path.exists(f) for f in untouched)
+
+
+def test_layouts_are_built_once_for_the_same_files(spark, tmp_path):
+    import datetime as dt
+
+    def write(vendor):
+        rows = [(vendor, dt.datetime(2019, 6, d), dt.datetime(2019, 6, d)) for d in (1, 2)]
+        (spark.createDataFrame(rows, "VendorID long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
+              .write.mode("overwrite").parquet(str(tmp_path / "yellow_trips_raw.parquet")))
+    write(1)
+    paths = [layout.kept_layout(spark, str(tmp_path), "yellow_by_pickup_date") for _ in range(2)]
+    assert paths[0] == paths[1]
+    write(2)
+    assert layout.kept_layout(spark, str(tmp_path), "yellow_by_pickup_date") != paths[0]
+    assert [r[0] for r in layout.partition_pruned_distinct_vendors(spark, str(tmp_path)).collect()] == [2]

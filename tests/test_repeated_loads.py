@@ -38,8 +38,8 @@ def test_page_limit_and_answers_that_are_no_arrays(spark, tmp_path):
         read_paginated(spark, url, f"{tmp_path}/error", retries=1).count()
 
 
-def test_csv_export_keeps_spaces_and_empty_text(spark, tmp_path):
-    values = [" N ", "", None, "a,b", 'say "x"', "plain"]
+def test_csv_export_keeps_every_text(spark, tmp_path):
+    values = [" N ", "", None, "a,b", 'say "x"', "plain", "\\N", "two\nlines", "cr\rlf\r\nend", '\\"', 'a\\', '"', '""', "\n", "#"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v string")
     path = export_files(df, str(tmp_path), "csv")
     assert [r["v"] for r in read_export(spark, path, "csv", df.schema).orderBy("id").collect()] == values

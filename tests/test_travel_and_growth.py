@@ -21,6 +21,7 @@ JOBS = {
     "quarterly_revenue_growth": warehouse.quarterly_revenue_growth,
     "time_grain_partitioned_tables": layout.time_grain_partitioned_tables,
     "ride_status_periods": rides.ride_status_periods,
+    "ride_pickup_hotspots": rides.ride_pickup_hotspots,
     "ride_merge_passengers": rides.ride_merge_passengers,
 }
 
