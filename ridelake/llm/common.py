@@ -38,6 +38,14 @@ def small_side(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` is called so in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """Remainder of the CRC-32 of the id written as text; a null id counts as empty text."""
     text = F.coalesce(doc_id.cast("string"), F.lit(""))

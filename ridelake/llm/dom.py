@@ -8,6 +8,11 @@ from html import unescape
 #: Elements whose content is never text of the page.
 DROPPED = frozenset("script style noscript template title textarea select option button svg math iframe object "
                     "canvas audio video head".split())
+_DRAWN = frozenset(("svg", "math"))
+#: Elements that never hold one of their own kind: the next one shows that the one before was left open.
+_ALONE = frozenset(("select", "button", "canvas", "audio", "video"))
+_SKIPPED = _ALONE | _DRAWN | {"object"}
+#: Elements whose content browsers read as raw text, up to the end of the page if they are left open; and drawings.
 _RAW = frozenset("script style title textarea noscript template iframe svg".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meta link q s "
                     "samp small span strike strong sub sup time tt u var wbr input".split())
@@ -43,7 +48,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     """All block elements in page order, the root first, and the page's blocks of text with their elements.
 
     White space inside a block is one space. Unclosed and stray tags are
-    taken as browsers take them in the common cases.
+    taken as browsers take them in the common cases. A drawing, button or
+    player that is never closed takes nothing of the page with it.
     """
     root = Node("html", "", None)
     nodes, blocks, parts, at = [root], [], [], root
@@ -75,9 +81,14 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[Node, str]]]:
             continue
         name, closing = name.lower(), found[1] or found[4]
         if name in DROPPED and not closing:
-            if name in _RAW or name in ("select", "button", "object", "canvas", "audio", "video", "math"):
-                end = re.compile(rf"</{name}\s*>", re.I).search(html, place)
-                place = end.end() if end else length
+            if name in _RAW or name in _SKIPPED:
+                tags = re.compile(rf"</{name}\s*>" + (rf"|<{name}[\s>]" if name in _ALONE else ""), re.I)
+                end = tags.search(html, place)
+                empty = name in _DRAWN and (found[3] or found[6] or "").endswith("/")
+                if end and end[0][1] == "/" and not empty:
+                    place = end.end()
+                elif not end and name in _RAW - _DRAWN:
+                    place = length
             continue
         if name in _INLINE or name in DROPPED:
             if name == "a":

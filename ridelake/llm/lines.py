@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import saved
+from ridelake.llm.common import saved, unused
 
 WINDOW = 3
 
@@ -51,16 +51,17 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     covered = (windows.join(first, ["a", "b"])
                .where(~F.struct("doc", "at").eqNullSafe(F.col("first")))
                .groupBy("doc").agg(F.collect_set("at").alias("starts")))
-    gone = F.expr(f"array_distinct(flatten(transform(starts, s -> sequence(s, s + {WINDOW - 1}))))")
-    found = covered.select(F.col("doc.doc_id").alias("found_id"), F.col("doc.text_hash").alias("found_hash"),
-                           gone.alias("gone"))
-    rows = docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
-                     & (F.xxhash64(docs["text"]) == found["found_hash"]), "left")
+    gone, found_id, found_hash = (unused(docs, name) for name in ("gone", "found_id", "found_hash"))
+    covered_lines = F.expr(f"array_distinct(flatten(transform(starts, s -> sequence(s, s + {WINDOW - 1}))))")
+    found = covered.select(F.col("doc.doc_id").alias(found_id), F.col("doc.text_hash").alias(found_hash),
+                           covered_lines.alias(gone))
+    rows = docs.join(found, docs["doc_id"].eqNullSafe(found[found_id])
+                     & (F.xxhash64(docs["text"]) == found[found_hash]), "left")
     # One element holds all lines, so that the text is split once and not for every line.
     kept = F.transform(F.array(lines), lambda every: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "gone"), lambda i: every[i]), "\n"))[0]
+        F.array_except(F.sequence(F.lit(0), F.size(every) - 1), gone), lambda i: every[i]), "\n"))[0]
     return rows.select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text"
+        *[F.when(F.col(gone).isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text"
           else docs[c] for c in docs.columns],
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed"))

@@ -13,9 +13,12 @@ import tiktoken
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANKS = "byte_bpe_50k.tiktoken"
-_REMEMBERED = 1_000_000
-#: A space next to other white space, where a text can't be cut at its spaces.
-_RUN = re.compile(r" \s|\s ")
+#: The vocabulary's only special string and its id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
+#: Words whose ids a process remembers: some 60 MB.
+_REMEMBERED = 300_000
+#: White space that can't be cut at each space and line end: runs of it, but for two line ends before a word.
+_RUN = re.compile(r" \s|\s |\n[^\S\n]|[^\S\n]\n|\n\n\n|\n\n\Z")
 
 
 class WordTokens(dict):
@@ -26,6 +29,8 @@ class WordTokens(dict):
         with open(os.path.join(folder, RANKS), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.coding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.line_end, self.special = self.plain("\n"), struct.pack("<I", SPECIAL_ID)
+        self.first_words: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
@@ -37,12 +42,22 @@ class WordTokens(dict):
         ids = self.coding.encode_ordinary(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _line(self, line: str) -> bytes:
+        first, *words = line.split(" ")
+        start = self.first_words.get(first)
+        if start is None:
+            if len(self.first_words) >= _REMEMBERED:
+                self.first_words.clear()
+            start = self.first_words[first] = self.plain(first)
+        return start + b"".join(map(self.__getitem__, words))
+
     def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
+        """The ids of a whole text; a special string inside it is one id."""
+        if SPECIAL in text:
+            return self.special.join(map(self.encode, text.split(SPECIAL)))
         if _RUN.search(text) or text.startswith(" ") or text.endswith(" "):
             return self.plain(text)
-        first, *words = text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, words))
+        return self.line_end.join(map(self._line, text.split("\n")))
 
 
 @lru_cache(2)

@@ -47,6 +47,9 @@ def test_repeated_lines_go_but_the_first(documents):
     assert [rows[i]["text"] for i in range(8)] == [texts[0], "own", None, "", "one\ntwo", texts[5], texts[6], ""]
     assert [rows[i]["n_removed"] for i in (0, 1, 7)] == [0, 4, 4]
     assert rows[0]["kept"] == "x"
+    clashing = documents(texts).selectExpr("*", "1 AS gone", "2 AS found_id", "3 AS found_HASH", "4 AS n_lines")
+    again = {r["doc_id"]: r for r in remove_repeated_lines(clashing).collect()}
+    assert {i: (r["text"], r["gone"], r["found_id"]) for i, r in again.items()} == {i: (r["text"], 1, 2) for i, r in rows.items()}
 
 
 def test_near_duplicates_match_brute_force(documents):
