@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.common import WHITE_SPACE, saved, small_side, tokenizer_dir
+from ridelake.llm.common import WHITE_SPACE, saved, small_side, tokenizer_dir, unused
 from ridelake.llm.language import UNKNOWN, identify_language, language_prototypes
 from ridelake.llm.lines import remove_repeated_lines
 from ridelake.llm.minhash import near_duplicates
@@ -25,22 +25,28 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
     return docs.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def _decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` joined with the columns of ``decisions`` for their ``doc_id`` and ``text_hash``, under ``d``."""
-    table = small_side(decisions.select(F.col("doc_id").alias("own_id"), F.col("text_hash").alias("own_hash"),
-                                        F.struct(*decisions.columns).alias("d")))
-    return docs.join(table, docs["doc_id"].eqNullSafe(table["own_id"])
-                     & (F.xxhash64(docs["text"]) == table["own_hash"])).drop("own_id", "own_hash")
+def _decided(docs: DataFrame, decisions: DataFrame, number: str) -> tuple[DataFrame, str]:
+    """``docs`` with the ``number`` that ``decisions`` has for their ``doc_id`` and ``text_hash``, and its column's name."""
+    own_id, own_hash, name = (unused(docs, c) for c in ("own_id", "own_hash", number))
+    table = small_side(decisions.select(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash), F.col(number).alias(name)))
+    return docs.join(table, docs["doc_id"].eqNullSafe(table[own_id])
+                     & (F.xxhash64(docs["text"]) == table[own_hash])).drop(own_id, own_hash), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those without letters or without likeness to any language.
 
-    A missing language label is filled with the one found.
+    A missing language label is filled with the one found. If no document
+    has a label there is nothing to compare with, and only those without
+    letters go.
     """
-    found = identify_language(F.col("text"), language_prototypes(docs))
-    return (docs.withColumn("found", found).where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") > 0))
-            .withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(docs.columns))
+    prototypes = language_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = unused(docs, "found")
+    return (docs.withColumn(found, identify_language(F.col("text"), prototypes))
+            .where((F.col(f"{found}.lang_pred") != UNKNOWN) & (F.col(f"{found}.score") > 0))
+            .withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).select(docs.columns))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,25 +60,20 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep one document of each group of near duplicates, and one of rows that repeat it."""
     kept = saved(near_duplicates(docs).where("kept").groupBy("doc_id", "text_hash")
                  .agg(F.count(F.lit(1)).alias("rows")), "pipeline-kept")
-    rows = _decided(docs, kept)
-    return (rows.where("d.rows = 1").drop("d")
-            .union(rows.where("d.rows > 1").drop("d").dropDuplicates(["doc_id", "text"])))
+    rows, copies = _decided(docs, kept, "rows")
+    return (rows.where(F.col(copies) == 1).drop(copies)
+            .union(rows.where(F.col(copies) > 1).drop(copies).dropDuplicates(["doc_id", "text"])))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their weights in the mix.
 
-    A document that the mix takes in part gives its first words.
+    Documents stay whole: one of which the mix takes a part counts once
+    more if that is half of it or more, and not at all otherwise.
     """
-    taken = saved(mix_sources(docs).where("taken > 0").select("doc_id", "text_hash", "size", "taken"), "pipeline-mix")
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(F.col("d.taken") / F.col("d.size")).cast("int")))
-    rows = _decided(docs, taken).withColumn("copy", copies)
-    words = F.least(F.col("d.size"), F.col("d.taken") - (F.col("copy") - 1) * F.col("d.size")).cast("int")
-    # A cut before each word keeps the white space between words; white space at the start is a part of its own.
-    parts = words + F.col("text").rlike(f"^[{WHITE_SPACE}]").cast("int")
-    first = F.array_join(F.slice(F.split("text", f"(?<=[{WHITE_SPACE}])(?=[^{WHITE_SPACE}])"), F.lit(1), parts), "")
-    text = F.when(words < F.col("d.size"), first).otherwise(F.col("text"))
-    return _with_text(rows, text).select(docs.columns)
+    taken = mix_sources(docs).select("doc_id", "text_hash", F.expr("CAST(coalesce(try_divide(taken, size), 0) + 0.5 AS INT)").alias("copies"))
+    rows, copies = _decided(docs, saved(taken.where("copies > 0"), "pipeline-mix"), "copies")
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
