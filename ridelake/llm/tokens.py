@@ -7,6 +7,7 @@ import os
 import re
 import struct
 from functools import lru_cache
+from itertools import islice
 
 import tiktoken
 
@@ -34,7 +35,10 @@ class WordTokens(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
+            # Common words come up early and stay.
+            early = dict(islice(self.items(), _REMEMBERED // 2))
             self.clear()
+            self.update(early)
         value = self[word] = self.plain(" " + word)
         return value
 
