@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm import golomb
-from ridelake.llm.common import saved, shuffle_partitions
+from ridelake.llm.common import rows_at_once, saved, shuffle_partitions
 from ridelake.llm.shingles import mix64
 from ridelake.llm.suffixes import PrefixHashes, equal_suffixes
 
@@ -41,6 +41,10 @@ GRAM = 60
 CHUNK_BYTES = 1_000_000
 SLICE_BYTES = 250_000
 HASH_BITS = 61
+#: Chunks that a task takes from Spark at a time.
+CHUNKS_AT_ONCE = 8
+#: Text whose hashes one owner may hold, on average.
+OWNER_BYTES = 50_000_000
 #: Counts are sent in one byte; this one stands for itself and all above.
 MANY = 255
 #: Bytes of answers up to which they are broadcast instead of shuffling the text.
@@ -155,16 +159,20 @@ def _totals(answers: list[dict] | None, n: int) -> np.ndarray:
     return total
 
 
-def _sliced_runs(body: bytes, sizes: np.ndarray) -> tuple[list[tuple[int, Runs]], np.ndarray, np.ndarray]:
-    """The runs of a chunk's slices with the slices' starts, and the chunk's distinct hashes and their counts."""
+def _slices(sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Where parts of a chunk that are hashed at a time start and end, and the sizes of their whole texts."""
     ends = np.cumsum(sizes)
     cuts = np.append(np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=0)), len(sizes))
-    slices, begin = [], 0
+    begin = 0
     for end in np.unique(cuts):
         if end > begin:
-            start = int(ends[begin] - sizes[begin])
-            slices.append((start, Runs(body[start:int(ends[end - 1])], sizes[begin:end])))
+            yield int(ends[begin] - sizes[begin]), int(ends[end - 1]), sizes[begin:end]
             begin = end
+
+
+def _sliced_runs(body: bytes, sizes: np.ndarray) -> tuple[list[tuple[int, Runs]], np.ndarray, np.ndarray]:
+    """The runs of a chunk's slices with the slices' starts, and the chunk's distinct hashes and their counts."""
+    slices = [(start, Runs(body[start:end], own)) for start, end, own in _slices(sizes)]
     every = [x for _, r in slices for x in (r.grams, r.strings)]
     return slices, *np.unique(np.concatenate(every), return_counts=True)
 
@@ -227,6 +235,16 @@ def _window_hashes(hashes: PrefixHashes, starts: np.ndarray) -> np.ndarray:
     return _shorten(mix64(hashes.of(starts, LENGTH)))
 
 
+def _sliced_hashes(body: bytes, sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the windows at ascending ``starts`` of a chunk."""
+    parts = [np.zeros(0, np.int64)]
+    for start, end, _ in _slices(sizes):
+        own = starts[slice(*np.searchsorted(starts, (start, end)))]
+        if len(own):
+            parts.append(_window_hashes(PrefixHashes(body[start:end]), own - start))
+    return np.concatenate(parts)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
@@ -236,7 +254,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(change, first, 1)
             np.add.at(change, last + LENGTH, -1)
             if len(edges):
-                hashes, place = np.unique(_window_hashes(PrefixHashes(body), edges), return_inverse=True)
+                sizes = batch["sizes"][i].values.to_numpy()
+                hashes, place = np.unique(_sliced_hashes(body, sizes, edges), return_inverse=True)
                 again = edges[_totals(batch["windows"][i].as_py(), len(hashes))[place] > 1]
                 change[again] += 1
                 change[again + LENGTH] -= 1
@@ -263,10 +282,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for each
     row of ``docs``; ``n_spans`` counts the removed stretches.
     """
-    owners = shuffle_partitions(docs.sparkSession)
+    spark = docs.sparkSession
     chunks = saved(docs.select("doc_id", F.col("text").cast("binary").alias("body"))
                    .mapInArrow(_chunk_texts, _CHUNKS), "passage-chunks")
+    size = chunks.agg(F.sum(F.expr("aggregate(sizes, 0L, (a, x) -> a + x)"))).first()[0] or 0
+    owners = max(shuffle_partitions(spark), size // OWNER_BYTES)
+    # A chunk is a large row. The result is written here, as batches have this size only until it is.
+    with rows_at_once(spark, CHUNKS_AT_ONCE):
+        return saved(_without_repeats(chunks, owners), "passage-result")
+
 
+def _without_repeats(chunks: DataFrame, owners: int) -> DataFrame:
+    """The result for all texts in ``chunks``, with the hashes dealt to ``owners``."""
     def answers(mail: DataFrame, name: str) -> DataFrame:
         """What the owners answer each chunk, as one row with a list ``name``."""
         found = saved(mail.groupBy("owner").applyInPandas(_answer, _ANSWERS), f"passage-{name}")
