@@ -18,7 +18,13 @@ WHITE_SPACE = r"\x20\x09-\x0D"
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+#: Parquet settings for rows of about a megabyte: sizes are checked at every row instead of every
+#: hundredth, so that neither writing nor reading holds a hundred such rows at a time.
+LARGE_ROWS = {"parquet.block.size": "16000000", "parquet.block.size.row.check.min": "1",
+              "parquet.page.size.row.check.min": "1"}
+
+
+def saved(df: DataFrame, job: str, options: dict[str, str] | None = None) -> DataFrame:
     """``df`` written to a fresh folder of the shared storage and read back.
 
     Later steps then read files that survive the loss of any executor,
@@ -26,7 +32,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, job)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm import golomb
-from ridelake.llm.common import rows_at_once, saved, shuffle_partitions
+from ridelake.llm.common import LARGE_ROWS, rows_at_once, saved, shuffle_partitions
 from ridelake.llm.shingles import mix64
 from ridelake.llm.suffixes import PrefixHashes, equal_suffixes
 
@@ -284,7 +284,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     chunks = saved(docs.select("doc_id", F.col("text").cast("binary").alias("body"))
-                   .mapInArrow(_chunk_texts, _CHUNKS), "passage-chunks")
+                   .mapInArrow(_chunk_texts, _CHUNKS), "passage-chunks", LARGE_ROWS)
     size = chunks.agg(F.sum(F.expr("aggregate(sizes, 0L, (a, x) -> a + x)"))).first()[0] or 0
     owners = max(shuffle_partitions(spark), size // OWNER_BYTES)
     # A chunk is a large row. The result is written here, as batches have this size only until it is.
