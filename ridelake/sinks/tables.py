@@ -10,7 +10,8 @@ commit protocol swaps each partition in only after all tasks finished.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,25 @@ from ridelake.sinks import fs
 
 #: Rows per output file; bounds file size when one partition is large.
 MAX_RECORDS_PER_FILE = 5_000_000
+#: Partitions for which a task may keep a file open at a time.
+OPEN_FILES = 50
+
+
+@contextmanager
+def without_sorting(spark: SparkSession, open_files: int = OPEN_FILES) -> Iterator[None]:
+    """Partitioned writes inside keep a file open per partition instead of sorting a task's rows first.
+
+    A task then holds no more than the row groups being written, however
+    large its partitions are. It sorts only the rows left when it meets more
+    than ``open_files`` partitions.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, open_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.plans import api, layout, rides
 from ridelake.plans.sql import reference_sql
 from ridelake.sinks.evolving import write_load
+from ridelake.sinks.tables import without_sorting
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
 
 QUERIES = {
@@ -158,6 +159,17 @@ def test_multiset_compare_sees_copies_and_nulls(spark):
     assert out == {"same": (3, True), "lost": (2, False), "null": (3, False), "extra": (4, False)}
 
 
+def test_partitioned_write_without_sorting(spark):
+    spark.sql("CREATE OR REPLACE TEMP VIEW numbers AS SELECT id, id % 3 AS part FROM range(9)")
+    spark.sql("CREATE TABLE IF NOT EXISTS unsorted_parts (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
+    insert = "EXPLAIN INSERT INTO unsorted_parts SELECT * FROM numbers"
+    assert "Sort [" in spark.sql(insert).first()[0]
+    with without_sorting(spark):
+        assert "Sort [" not in spark.sql(insert).first()[0]
+    assert "Sort [" in spark.sql(insert).first()[0]
+    spark.sql("DROP TABLE unsorted_parts")
+
+
 def test_append_load_recovers_from_a_stop_before_its_state_row(spark, sf001, tmp_path):
     pages = spark.read.parquet(f"{sf001}/api_trip_pages.parquet")
     dest, state = str(tmp_path / "trips"), str(tmp_path / "_loads")
