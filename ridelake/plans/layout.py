@@ -190,14 +190,20 @@ EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 #: Keep outer spaces, line ends, quotes and backslashes in CSV exports. Null is nothing, empty text is "".
 EXPORT_CSV = {"header": "true", "timestampNTZFormat": EXPORT_TIME_FORMAT, "nullValue": "", "escape": '"',
               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: The fastest level of gzip: trip rows shrink well at any level.
+EXPORT_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+#: Rows per file of an export. Compressed text can't be split, so each file is read by one task.
+EXPORT_FILE_ROWS = 1_000_000
 #: A character without meaning that stands for "" while reading, which Spark would take for null.
 _EMPTY = "\ue000"
 
 
 def export_files(df: DataFrame, folder: str, fmt: str) -> str:
-    """Write ``df`` as ``parquet``, ``csv`` (with header) or ``jsonl`` under ``folder``."""
+    """Write ``df`` as ``parquet``, ``csv`` (with header) or ``jsonl`` under ``folder``; text files are gzipped."""
     path = f"{folder}/{fmt}"
     writer = df.write.mode("overwrite")
+    if fmt != "parquet":
+        writer = writer.options(**EXPORT_GZIP).option("maxRecordsPerFile", EXPORT_FILE_ROWS)
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
@@ -228,26 +234,26 @@ def multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
 def multiset_compare(reference: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
     """Per named DataFrame: its row count and whether it equals ``reference`` as a multiset.
 
-    All DataFrames are tagged, stacked and grouped by every column once
-    (one shuffle, combined partially); a group whose counts differ from the
-    reference's is a difference. Returns ``(name, rows, same)``.
+    Each DataFrame is read once and comes down to one row: its row count and
+    the sums of two independent 64-bit hashes of its rows, which don't depend
+    on the order and count repeated rows. So no rows are shuffled, and two
+    different multisets agree by chance once in about 2^128 cases. Nulls are
+    told apart by position. Returns ``(name, rows, same)``.
     """
-    cols = reference.columns
-    tags = ["_ref", *[f"_o{i}" for i in range(len(others))]]
-
-    def tagged(df: DataFrame, tag: str) -> DataFrame:
-        return df.select(*cols, *[F.lit(1 if t == tag else 0).alias(t) for t in tags])
-
-    stacked = tagged(reference, "_ref")
-    for i, df in enumerate(others.values()):
-        stacked = stacked.unionByName(tagged(df.select(*cols), f"_o{i}"))
-    groups = stacked.groupBy(*cols).agg(*[F.sum(t).alias(t) for t in tags])
-    summary = groups.agg(*[F.coalesce(F.sum(f"_o{i}"), F.lit(0)).cast("bigint").alias(f"_rows{i}")
-                           for i in range(len(others))],
-                         *[(F.count_if(F.col(f"_o{i}") != F.col("_ref")) == 0).alias(f"_same{i}")
-                           for i in range(len(others))])
-    stack = ", ".join(f"'{name}', _rows{i}, _same{i}" for i, name in enumerate(others))
-    return summary.selectExpr(f"stack({len(others)}, {stack}) AS (name, rows, same)")
+    cols = [F.col(f"`{c.replace('`', '``')}`") for c in reference.columns]
+    # Spark's hash passes over nulls, so where they stand is hashed as well.
+    nulls = F.concat(F.lit(""), *[F.when(c.isNull(), "1").otherwise("0") for c in cols])
+
+    def digest(df: DataFrame) -> DataFrame:
+        sums = [F.sum(F.xxhash64(F.lit(salt), nulls, *cols).cast("decimal(20,0)")) for salt in (1, 2)]
+        return df.agg(F.count(F.lit(1)).alias("rows"), F.struct(F.count(F.lit(1)), *sums).alias("digest"))
+
+    found = None
+    for name, df in others.items():
+        one = digest(df).select(F.lit(name).alias("name"), "rows", "digest")
+        found = one if found is None else found.unionByName(one)
+    wanted = digest(reference).select(F.col("digest").alias("wanted"))
+    return found.crossJoin(F.broadcast(wanted)).select("name", "rows", F.col("digest").eqNullSafe(F.col("wanted")).alias("same"))
 
 
 def trip_export_files(spark: SparkSession, source_dir: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.plans import api, layout, rides
 from ridelake.plans.sql import reference_sql
 from ridelake.sinks.evolving import write_load
+from ridelake.sinks.fs import total_size
 from ridelake.sinks.tables import without_sorting
 from tests.compare import assert_same_rows, duck_columns, duck_rows, spark_rows
 
@@ -159,6 +160,22 @@ def test_multiset_compare_sees_copies_and_nulls(spark):
     assert out == {"same": (3, True), "lost": (2, False), "null": (3, False), "extra": (4, False)}
 
 
+def test_multiset_compare_shuffles_no_rows(spark):
+    ref = spark.createDataFrame([(None, 1, 2.5), (1, 1, 0.0)], "a int, b int, `c.d` double")
+    moved = spark.createDataFrame([(1, None, 2.5), (1, 1, 0.0)], ref.schema)
+    found = layout.multiset_compare(ref, {"moved": moved, "itself": ref})
+    assert "hashpartitioning" not in _plan(found)
+    assert {r["name"]: r["same"] for r in found.collect()} == {"moved": False, "itself": True}
+
+
+def test_text_exports_are_compressed(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "'the same words in every row' AS text")
+    for fmt in ("csv", "jsonl"):
+        path = layout.export_files(rows, str(tmp_path), fmt)
+        assert total_size(spark, path) < 200_000
+        assert layout.read_export(spark, path, fmt, rows.schema).count() == 20_000
+
+
 def test_partitioned_write_without_sorting(spark):
     spark.sql("CREATE OR REPLACE TEMP VIEW numbers AS SELECT id, id % 3 AS part FROM range(9)")
     spark.sql("CREATE TABLE IF NOT EXISTS unsorted_parts (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part)")
