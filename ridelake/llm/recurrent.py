@@ -7,6 +7,8 @@ import numpy as np
 HIDDEN = 32
 LANES = 128
 WINDOW = 32
+#: Updates for which lanes are left long enough where a task has few tokens.
+UPDATES = 40
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -21,19 +23,20 @@ def new_network(classes: int) -> dict[str, np.ndarray]:
             "output": normal(HIDDEN, classes), "bias": np.zeros(classes, np.float32)}
 
 
-def _step(net: dict, token: np.ndarray, h: np.ndarray) -> tuple:
-    x, g = net["inputs"][token], h @ net["state"]
+def _step(net: dict, x: np.ndarray, h: np.ndarray) -> tuple:
+    """The next state from what the token adds to the gates, and the parts it is made of."""
+    g = h @ net["state"]
     gates = _sigmoid(x[:, :2 * HIDDEN] + g[:, :2 * HIDDEN])
     reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
     new = np.tanh(x[:, 2 * HIDDEN:] + reset * g[:, 2 * HIDDEN:])
-    return new + keep * (h - new), reset, keep, new, g[:, 2 * HIDDEN:]
+    return new + keep * (h - new), gates, new, g[:, 2 * HIDDEN:]
 
 
 class Training:
     """Fits a copy of a network to sequences of classes by backpropagation through windows of ``WINDOW`` tokens."""
 
     def __init__(self, net: dict[str, np.ndarray], rate: float):
-        self.net, self.rate, self.updates = {k: v.copy() for k, v in net.items()}, rate, 0
+        self.net, self.rate, self.updates, self.lanes = {k: v.copy() for k, v in net.items()}, rate, 0, 1
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in net.items()}
 
     def learn(self, documents: list[np.ndarray], end: int) -> None:
@@ -41,20 +44,22 @@ class Training:
 
         They are laid end to end and cut into lanes that run side by side.
         The state passes from window to window and starts anew with each
-        document. The last lane is filled up from the start.
+        document. The last lane is filled up from the start. Few tokens
+        make fewer lanes, not fewer updates.
         """
         stream = np.concatenate([[end], *documents])
-        lanes = max(1, min(LANES, len(stream) // WINDOW))
+        self.lanes = max(self.lanes, min(LANES, len(stream) // (WINDOW * UPDATES)))
+        lanes = max(1, min(self.lanes, len(stream) // WINDOW))
         length = -(-(len(stream) - 1) // lanes)
         stream = np.resize(stream, lanes * length + 1)
         read, follow = stream[:-1].reshape(lanes, length), stream[1:].reshape(lanes, length)
         h = np.zeros((lanes, HIDDEN), np.float32)
         for at in range(0, length, WINDOW):
             tokens, wanted = read[:, at:at + WINDOW].T, follow[:, at:at + WINDOW].T
-            steps = []
-            for token in tokens:
-                h = h * (token != end)[:, None]
-                steps.append((h, *_step(self.net, token, h)))
+            steps, goes_on = [], (tokens != end)[:, :, None]
+            for x, same in zip(self.net["inputs"][tokens], goes_on):
+                h = h * same
+                steps.append((h, *_step(self.net, x, h)))
                 h = steps[-1][1]
             self._update(_backward(self.net, tokens, wanted, steps, end))
 
@@ -78,17 +83,25 @@ def _backward(net: dict, tokens: np.ndarray, wanted: np.ndarray, steps: list, en
     error /= tokens.shape[1]
     back = (error @ net["output"].T).reshape(*tokens.shape, HIDDEN)
     added, d_states = (np.empty((*tokens.shape, 3 * HIDDEN), np.float32) for _ in range(2))
-    carried = np.zeros((tokens.shape[1], HIDDEN), np.float32)
+    state, goes_on = np.ascontiguousarray(net["state"].T), (tokens != end)[:, :, None]
+    carried = np.float32(0)
     for i in range(len(steps) - 1, -1, -1):
-        h, _, reset, keep, new, inner = steps[i]
-        d = carried + back[i]
-        d_new = d * (1 - keep) * (1 - new * new)
-        added[i, :, :HIDDEN] = d_new * inner * reset * (1 - reset)
-        added[i, :, HIDDEN:2 * HIDDEN] = d * (h - new) * keep * (1 - keep)
+        h, _, gates, new, inner = steps[i]
+        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
+        d = back[i]
+        d += carried
+        kept = d * keep
+        slope = gates * (1 - gates)
+        d_new = (d - kept) * (1 - new * new)
+        follows = d_states[i]
+        np.multiply(d_new * inner, slope[:, :HIDDEN], out=follows[:, :HIDDEN])
+        np.multiply(d * (h - new), slope[:, HIDDEN:], out=follows[:, HIDDEN:2 * HIDDEN])
+        np.multiply(d_new, reset, out=follows[:, 2 * HIDDEN:])
+        added[i, :, :2 * HIDDEN] = follows[:, :2 * HIDDEN]
         added[i, :, 2 * HIDDEN:] = d_new
-        d_states[i] = added[i]
-        d_states[i, :, 2 * HIDDEN:] *= reset
-        carried = (d * keep + d_states[i] @ net["state"].T) * (tokens[i] != end)[:, None]
+        kept += follows @ state
+        kept *= goes_on[i]
+        carried = kept
     order = np.argsort(tokens.ravel(), kind="stable")
     present, starts = np.unique(tokens.ravel()[order], return_index=True)
     inputs = np.zeros_like(net["inputs"])
@@ -113,7 +126,7 @@ def log_likelihood(net: dict, documents: list[np.ndarray], end: int) -> np.ndarr
     h = np.zeros((len(order), HIDDEN), np.float32)
     token = np.full(len(order), end)
     for target, n in zip(columns, active):
-        h = _step(net, token[:n], h[:n])[0]
+        h = _step(net, net["inputs"][token[:n]], h[:n])[0]
         score = h @ net["output"]
         score += net["bias"]
         own = score[np.arange(n), target[:n]].astype(np.float64)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridelake.llm import packing
+from ridelake.llm import packing, scoring
 from ridelake.llm.common import id_remainder, tokenizer_dir
 from ridelake.llm.dom import read_page
 from ridelake.llm.extraction import choose, describe, extract_main_text, train_extraction
@@ -53,6 +53,24 @@ def test_model_learns_from_long_documents(documents):
     assert score > base * 0.5
 
 
+def test_network_reads_each_document_once(spark, tmp_path, monkeypatch):
+    folder, learn = str(tmp_path), scoring._learn
+
+    def noted(net, rate):
+        def run(batches):
+            for n, batch in enumerate(batches):
+                with open(os.path.join(folder, f"{rate}-{os.getpid()}-{n}"), "ab") as file:
+                    file.write(b"".join(c.as_py()[:2] for c in batch["classes"]))
+                yield from learn(net, rate)(iter([batch]))
+        return run
+
+    monkeypatch.setattr(scoring, "_learn", noted)
+    rows = [(i, np.array([i, 0], "<i2").tobytes()) for i in range(1, 90)]
+    scoring.train_network(spark.createDataFrame(rows, "row long, classes binary"), 90)
+    read = np.concatenate([np.fromfile(f, "<i2") for f in tmp_path.iterdir()])
+    assert sorted(read) == list(range(1, 90))
+
+
 def test_extraction_of_unseen_layouts(spark):
     model, right, total = train_extraction(200), 0, 0
     for seed in range(5000, 5100):
