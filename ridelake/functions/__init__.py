@@ -118,9 +118,11 @@ def time_text(ts: Column | str) -> Column:
     wall-clock times inside a daylight-saving gap).
     """
     t = _col(ts)
-    return F.when(t.isNotNull(), F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
-        F.hour(t), F.minute(t), F.second(t)))
+    # Formatting is slow, so it is left to years that need it. A cast of a zone-less time ignores the session zone.
+    return (F.when(F.year(t).between(1000, 9999), F.substring(t.cast("timestamp_ntz").cast("string"), 1, 19))
+            .when(t.isNotNull(), F.format_string(
+                "%04d-%02d-%02d %02d:%02d:%02d", F.year(t), F.month(t), F.dayofmonth(t),
+                F.hour(t), F.minute(t), F.second(t))))
 
 
 def surrogate_key(*parts: Column | str, sep: str = "-") -> Column:

@@ -34,7 +34,7 @@ from ridelake.functions import to_ts
 from ridelake.plans.warehouse import (StagingSpec, fact_trips, load_zone_seed, revenue_mart, surviving_trips,
                                       typed_trips, zone_dimension)
 from ridelake.sinks import fs
-from ridelake.sinks.tables import MAX_RECORDS_PER_FILE, create_table_as
+from ridelake.sinks.tables import MAX_RECORDS_PER_FILE, create_table_as, without_sorting
 from ridelake.sources.catalog import declare_database, declare_table, landed_files, refreshed
 
 MONTH = "pickup_month"
@@ -63,7 +63,11 @@ class TripFiles:
 def month_text(ts: Column | str) -> Column:
     """Month of a timestamp as ``YYYY-MM``, or ``unknown``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.when(ts.isNull(), F.lit(NO_MONTH)).otherwise(F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
+    year, month = F.year(ts), F.month(ts)
+    # Formatting is slow, so it is left to years that need it.
+    return (F.when(ts.isNull(), F.lit(NO_MONTH))
+            .when(year.between(1000, 9999), F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0")))
+            .otherwise(F.format_string("%04d-%02d", year, month)))
 
 
 def _months(rows: DataFrame) -> set[str]:
@@ -121,9 +125,13 @@ class LastingWarehouse:
 
     # -- bringing tables up to date ---------------------------------------
 
-    def _replace_months(self, table: str, rows: DataFrame, months: Iterable[str], any_row: DataFrame) -> None:
+    def _replace_months(self, table: str, rows: DataFrame, months: Iterable[str], any_row: DataFrame,
+                        by_month: bool = False) -> None:
         """Put ``rows`` in the place of all rows of ``months``.
 
+        Rows read ``by_month`` from another table of this warehouse are
+        written where they are read, without a shuffle.
+
         Spark replaces the months that have rows. ``any_row`` is a cheaper
         table of the same months; one that it no longer has is emptied.
         """
@@ -132,8 +140,10 @@ class LastingWarehouse:
             if fs.path_exists(self.spark, path) else set()
         again = stored & set(months)
         emptied = again - _months(any_row.where(F.col(MONTH).isin(sorted(again)))) if again else set()
-        (rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(MONTH).parquet(path))
+        laid = rows if by_month else rows.hint("rebalance", MONTH)
+        with without_sorting(self.spark):
+            (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(MONTH).parquet(path))
         for month in sorted(emptied):
             self.spark.createDataFrame([], rows.drop(MONTH).schema).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
         refreshed(self.spark, self.name(table), partitioned=True)
@@ -200,7 +210,7 @@ class LastingWarehouse:
                                  touched, candidates)
         chosen = F.col(MONTH).isin(sorted(months))
         fact = self._fact(chosen).withColumn(MONTH, month_text("pickup_datetime"))
-        self._replace_months(FACT, fact, months, fact)
+        self._replace_months(FACT, fact, months, fact, by_month=True)
         fact = self.spark.table(self.name(FACT)).where(chosen)
         self._replace_months(MART, revenue_mart(fact).withColumn(MONTH, month_text("revenue_month")), months, fact)
         self.spark.createDataFrame(loaded, _FILES).write.mode("append").parquet(f"{self.folder}/_files")

@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from ridelake import functions as fx
+from ridelake.plans.refresh import month_text
 
 
 def test_whole_numbers_from_floats_and_text(spark):
@@ -105,3 +106,12 @@ def test_comma_join_equals_explicit_join(spark, sf001):
     ours = analytics.trips_with_zone_labels(spark, sf001)
     assert comma.exceptAll(ours).count() == 0 and ours.exceptAll(comma).count() == 0
     assert "CartesianProduct" not in comma._jdf.queryExecution().executedPlan().toString()
+
+
+def test_time_text_of_early_and_usual_years(spark):
+    rows = spark.sql("SELECT * FROM VALUES (TIMESTAMP_NTZ'0007-03-04 05:06:07'), (TIMESTAMP_NTZ'2021-03-14 02:30:00.25'), "
+                     "(TIMESTAMP_NTZ'1000-01-01 00:00:00'), (NULL) AS v(t)")
+    text = rows.select(fx.time_text("t").alias("text"), month_text("t").alias("month"))
+    assert [tuple(r) for r in text.collect()] == [
+        ("0007-03-04 05:06:07", "0007-03"), ("2021-03-14 02:30:00", "2021-03"), ("1000-01-01 00:00:00", "1000-01"),
+        (None, "unknown")]
