@@ -125,12 +125,10 @@ class LastingWarehouse:
 
     # -- bringing tables up to date ---------------------------------------
 
-    def _replace_months(self, table: str, rows: DataFrame, months: Iterable[str], any_row: DataFrame,
-                        by_month: bool = False) -> None:
+    def _replace_months(self, table: str, rows: DataFrame, months: Iterable[str], any_row: DataFrame) -> None:
         """Put ``rows`` in the place of all rows of ``months``.
 
-        Rows read ``by_month`` from another table of this warehouse are
-        written where they are read, without a shuffle.
+        Rows are written where they are, so those of a month should lie in few tasks.
 
         Spark replaces the months that have rows. ``any_row`` is a cheaper
         table of the same months; one that it no longer has is emptied.
@@ -140,9 +138,8 @@ class LastingWarehouse:
             if fs.path_exists(self.spark, path) else set()
         again = stored & set(months)
         emptied = again - _months(any_row.where(F.col(MONTH).isin(sorted(again)))) if again else set()
-        laid = rows if by_month else rows.hint("rebalance", MONTH)
         with without_sorting(self.spark):
-            (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(MONTH).parquet(path))
         for month in sorted(emptied):
             self.spark.createDataFrame([], rows.drop(MONTH).schema).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
@@ -206,12 +203,14 @@ class LastingWarehouse:
         for source, candidates, touched in todo:
             survivors = surviving_trips(candidates.drop(MONTH), source.spec)
             pickup = to_ts(source.spec.pickup, source.schema[source.spec.pickup].dataType)
-            self._replace_months(f"{source.service}_trips_kept", survivors.withColumn(MONTH, month_text(pickup)),
-                                 touched, candidates)
+            kept = survivors.withColumn(MONTH, month_text(pickup)).hint("rebalance", MONTH)
+            self._replace_months(f"{source.service}_trips_kept", kept, touched, candidates)
         chosen = F.col(MONTH).isin(sorted(months))
+        # The kept trips are stored by month, so the fact needs no shuffle.
         fact = self._fact(chosen).withColumn(MONTH, month_text("pickup_datetime"))
-        self._replace_months(FACT, fact, months, fact, by_month=True)
+        self._replace_months(FACT, fact, months, fact)
         fact = self.spark.table(self.name(FACT)).where(chosen)
-        self._replace_months(MART, revenue_mart(fact).withColumn(MONTH, month_text("revenue_month")), months, fact)
+        mart = revenue_mart(fact).withColumn(MONTH, month_text("revenue_month")).hint("rebalance", MONTH)
+        self._replace_months(MART, mart, months, fact)
         self.spark.createDataFrame(loaded, _FILES).write.mode("append").parquet(f"{self.folder}/_files")
         return self.spark.table(self.name(MART))
