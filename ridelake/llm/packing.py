@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.common import saved
 from ridelake.llm.neighbourhoods import DIMENSIONS, SAMPLED, ShardTree, TermWeights
-from ridelake.llm.tokens import word_tokens
+from ridelake.llm.tokens import text_tokens
 
 WINDOW = 2048
 BLOCK = 256
@@ -43,7 +43,7 @@ def _tokenize(folder: str):
     end = END_ID.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(folder)
+        tokens = text_tokens(folder)
         for batch in batches:
             rows = []
             for text in batch["text"]:

@@ -1,4 +1,10 @@
-"""Token ids of texts by a byte-level BPE, with the ids of words remembered."""
+"""Token ids of texts by a byte-level BPE.
+
+The vocabulary's pattern looks ahead at white space: of several spaces
+before a word, the last one goes with the word. Patterns that look ahead
+are slow, so a text is cut there first, and a plain pattern splits the rest
+into the same words.
+"""
 
 from __future__ import annotations
 
@@ -7,64 +13,38 @@ import os
 import re
 import struct
 from functools import lru_cache
-from itertools import islice
 
 import tiktoken
 
-#: How the vocabulary's tokenizer splits a text before merging bytes.
-PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How the vocabulary's tokenizer splits a text before merging bytes, where white space never meets white space and then a word.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 RANKS = "byte_bpe_50k.tiktoken"
 #: The vocabulary's only special string and its id.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
-#: Words whose ids a process remembers: some 60 MB.
-_REMEMBERED = 300_000
-#: White space that can't be cut at each space and line end: runs of it, but for two line ends before a word.
-_RUN = re.compile(r" \s|\s |\n[^\S\n]|[^\S\n]\n|\n\n\n|\n\n\Z")
+#: White space as in ``PATTERN``; Python's own has a few characters more.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BEFORE_LAST = re.compile(f"[{_SPACE}](?=[{_SPACE}][^{_SPACE}])")
 
 
-class WordTokens(dict):
-    """The ids, as little-endian 32-bit numbers, of words that follow a space."""
+class TextTokens:
+    """The ids of texts as little-endian 32-bit numbers."""
 
     def __init__(self, folder: str):
-        super().__init__()
         with open(os.path.join(folder, RANKS), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.coding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.line_end, self.special = self.plain("\n"), struct.pack("<I", SPECIAL_ID)
-        self.first_words: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            # Common words come up early and stay.
-            early = dict(islice(self.items(), _REMEMBERED // 2))
-            self.clear()
-            self.update(early)
-        value = self[word] = self.plain(" " + word)
-        return value
-
-    def plain(self, text: str) -> bytes:
-        ids = self.coding.encode_ordinary(text)
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _line(self, line: str) -> bytes:
-        first, *words = line.split(" ")
-        start = self.first_words.get(first)
-        if start is None:
-            if len(self.first_words) >= _REMEMBERED:
-                self.first_words.clear()
-            start = self.first_words[first] = self.plain(first)
-        return start + b"".join(map(self.__getitem__, words))
+        # Without a special string the library would stop at each character to look for one.
+        self.coding = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: SPECIAL_ID})
+        self.special = struct.pack("<I", SPECIAL_ID)
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text; a special string inside it is one id."""
         if SPECIAL in text:
             return self.special.join(map(self.encode, text.split(SPECIAL)))
-        if _RUN.search(text) or text.startswith(" ") or text.endswith(" "):
-            return self.plain(text)
-        return self.line_end.join(map(self._line, text.split("\n")))
+        cuts = [0, *(found.end() for found in _BEFORE_LAST.finditer(text)), len(text)]
+        return b"".join([self.coding.encode_to_numpy(text[a:b], disallowed_special=()).tobytes() for a, b in zip(cuts, cuts[1:])])
 
 
 @lru_cache(2)
-def word_tokens(folder: str) -> WordTokens:
+def text_tokens(folder: str) -> TextTokens:
     """The tokenizer of a folder, loaded once in each process."""
-    return WordTokens(folder)
+    return TextTokens(folder)

@@ -20,7 +20,7 @@ from ridelake.llm.layouts import MARK, invented_page
 from ridelake.llm.mixing import mix_sources
 from ridelake.llm.packing import pack_documents
 from ridelake.llm.scoring import score_documents
-from ridelake.llm.tokens import word_tokens
+from ridelake.llm.tokens import text_tokens
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +103,7 @@ def test_packing_places_each_id_once(documents):
     texts = [None, "", "a  b\n\n c ", " lead", "it's <|endoftext|> x", "a\nb\n\nc\n\n\nd \ne\n"] + [f"word{i} other text, " * (3 * i) for i in range(60)]
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir(), "byte_bpe_50k.json"))
     ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for t in texts]
-    assert [word_tokens(tokenizer_dir()).encode(t or "") for t in texts] == [x[:-1].tobytes() for x in ids]
+    assert [text_tokens(tokenizer_dir()).encode(t or "") for t in texts] == [x[:-1].tobytes() for x in ids]
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in pack_documents(documents(texts), tokenizer_dir()).collect():
         part = ids[r["doc_id"]][r["start"]:r["start"] + r["length"]]
