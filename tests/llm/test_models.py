@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -120,6 +121,26 @@ def test_packing_places_each_id_once(documents):
     assert sum(map(len, ids)) / 2048 / len(sequences) > 0.9
 
 
+def test_ids_around_white_space():
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir(), "byte_bpe_50k.json"))
+    parts = [" ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "ab", "7", "!", "'s", "<|endoftext|>"]
+    rng = np.random.default_rng(6)
+    for text in ("".join(rng.choice(parts, 9)) for _ in range(2000)):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert text_tokens(tokenizer_dir()).encode(text) == np.array(ids, "<u4").tobytes(), text
+
+
+def test_tokenizer_keeps_no_texts_in_memory():
+    tokens = text_tokens(tokenizer_dir())
+    tracemalloc.start()
+    try:
+        for i in range(50):
+            tokens.encode(" ".join(f"word{i}x{k}" for k in range(1000)))
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_finds_neighbours_in_a_corpus_of_many_shards(documents, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 100)
     rng, topics = np.random.default_rng(3), 40
